@@ -63,3 +63,65 @@ def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
     (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
     return spark.read.parquet(target).select(*columns)
+
+
+def _bucketed_keys(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Null-safe equality on ``keys``, so a NULL key matches a NULL key."""
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def _write_buckets(df: DataFrame, target: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(target))
+
+
+def replace_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
+                   buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert ``rows`` (one per key) into ``target``: a key's new row replaces its old one.
+
+    Keys compare null-safely.  Replaying the same rows changes nothing.
+    """
+    incoming = _bucketed_keys(rows, keys, buckets)
+    current = read_target(spark, target)
+    if current is not None:
+        touched = incoming.select(BUCKET).distinct()
+        existing = current.join(touched, BUCKET, "left_semi")
+        new_keys = incoming.select(*keys)
+        kept = existing.join(new_keys, _same_keys(existing, new_keys, keys), "left_anti")
+        ensure_checkpoint_dir(spark)
+        incoming = kept.unionByName(incoming).checkpoint(eager=True)
+    _write_buckets(incoming, target)
+
+
+def add_by_key(spark: SparkSession, deltas: DataFrame, target: str, keys: Sequence[str],
+               values: Sequence[str], batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Add ``deltas`` (numeric ``values`` per key) into the totals table at ``target``.
+
+    Every rewritten bucket records the batch that last changed it, and a
+    bucket that already carries ``batch_id`` is skipped, so a batch that is
+    replayed after a failure is never counted twice, even if only some of its
+    buckets had been written.
+    """
+    incoming = (_bucketed_keys(deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]),
+                               keys, buckets)
+                .withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+    current = read_target(spark, target)
+    if current is not None:
+        done = (current.groupBy(BUCKET).agg(F.max("last_batch").alias("applied"))
+                .where(F.col("applied") >= batch_id).select(BUCKET))
+        incoming = incoming.join(done, BUCKET, "left_anti")
+        existing = current.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+        incoming = (existing.unionByName(incoming).groupBy(*keys, BUCKET)
+                    .agg(*[F.sum(v).alias(v) for v in values],
+                         F.max("last_batch").alias("last_batch")))
+        ensure_checkpoint_dir(spark)
+        incoming = incoming.checkpoint(eager=True)
+    _write_buckets(incoming, target)

@@ -14,13 +14,17 @@ import pkgutil
 import pytest
 
 import storelens.plans as plans_pkg
+import storelens.streaming as streaming_pkg
 from tests.conftest import data_dir, duckdb_rows, rows_match
 
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(plans_pkg.__path__):
-        module = importlib.import_module(f"storelens.plans.{info.name}")
+    modules = [f"storelens.plans.{i.name}" for i in pkgutil.iter_modules(plans_pkg.__path__)]
+    modules += [f"storelens.streaming.{i.name}"
+                for i in pkgutil.iter_modules(streaming_pkg.__path__)]
+    for name in modules:
+        module = importlib.import_module(name)
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and attr.isupper():
                 fn = getattr(module, attr[:-4].lower(), None)
