@@ -96,3 +96,11 @@ def approx_days_to_claim_quantiles_by_category(spark: SparkSession,
             .agg(q.alias("q"), F.count(F.lit(1)).alias("pairs"))
             .select("category_id", F.col("q")[0].cast("bigint").alias("median_days"),
                     F.col("q")[1].cast("bigint").alias("p90_days"), "pairs"))
+
+
+APPROX_TOP_PRODUCTS_BY_UNITS_SQL = """
+WITH s AS (SELECT product_id, quantity FROM sale_records
+           WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
+p AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units FROM s GROUP BY product_id)
+SELECT product_id, units FROM p WHERE units >= 0.001 * (SELECT sum(quantity) FROM s)
+"""
