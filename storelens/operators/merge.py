@@ -60,8 +60,7 @@ def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
             incoming.drop(BUCKET)), key, time_column, ties), key, buckets)
         ensure_checkpoint_dir(spark)
         incoming = incoming.checkpoint(eager=True)
-    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+    _write_buckets(incoming, target)
     return spark.read.parquet(target).select(*columns)
 
 
@@ -79,7 +78,8 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def _write_buckets(df: DataFrame, target: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the key buckets present in ``df``; each bucket is written by one task."""
+    (df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
 
 

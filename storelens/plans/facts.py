@@ -38,8 +38,15 @@ CLAIMS_FACT_COLUMNS = (
 
 
 def _write_periods(df: DataFrame, path: str, periods: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*periods).parquet(path))
+    """Write ``df`` partitioned by ``periods``, replacing only the periods present.
+
+    The rebalance hint shuffles rows by period so that each period is written
+    by a few tasks in files of a sensible size, instead of every task writing
+    a small file into every period; adaptive execution splits a busy period
+    over several tasks.
+    """
+    (df.hint("rebalance", *periods).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*periods).parquet(path))
 
 
 def sales_fact(t: RetailTables) -> DataFrame:
