@@ -196,9 +196,13 @@ def register_database(spark: SparkSession, root: str, database: str = "retail")
 
     Each view reads the Parquet files with the declared column types, after
     the stored schema has been checked, so queries can use
-    ``database.table`` names in SQL.
+    ``database.table`` names in SQL.  The database itself lives under the
+    shared folder of ``spark.checkpoint.dir``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    from storelens.sources.storage import shared_dir
+
+    location = f"{shared_dir(spark)}/storelens/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     created = []
     for name in TABLE_NAMES:
         conform(spark.read.parquet(table_path(root, name)), name)  # fail early

@@ -14,8 +14,6 @@ from storelens.plans import products, stores, trends, warranty
 from tests.conftest import data_dir
 
 REPORT_MODULES = ("stores", "products", "trends", "warranty", "approx")
-# Jobs that write tables or train models are planned elsewhere.
-SKIP = {"claims_by_price", "price_claim_correlation"}
 
 
 def plan_text(df) -> str:
