@@ -41,3 +41,26 @@ def claims_per_sale(claims: DataFrame, **counts) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("claims")]
     aggs += [c.alias(n) for n, c in counts.items()]
     return claims.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(*aggs)
+
+
+# Join values over which rows with a NULL key are spread.
+NULL_KEY_SPREAD = 1024
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
+                              spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """``left.join(right, key, "left")`` that does not gather NULL keys in one task.
+
+    A NULL key matches nothing, but a shuffle join still sends every such row
+    to the one task that owns the NULL hash.  Here NULL-key rows join on a
+    salt derived from the row instead, marked so that they can never match,
+    which spreads them over ``spread`` tasks.
+    """
+    key_type = left.schema[key].dataType
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)).cast(key_type)
+    marked = (left.withColumn("_key_missing", F.col(key).isNull())
+              .withColumn("_join_key", F.coalesce(F.col(key), salt)))
+    other = (right.withColumnRenamed(key, "_join_key")
+             .withColumn("_key_missing", F.lit(False)))
+    return (marked.join(other, ["_key_missing", "_join_key"], "left")
+            .drop("_key_missing", "_join_key"))

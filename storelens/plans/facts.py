@@ -19,6 +19,7 @@ from storelens.operators import (
     dimension_survivors,
     first_arrival,
     first_per_key,
+    left_join_spreading_nulls,
 )
 from storelens.operators.merge import merge_into
 from storelens.sources import RetailTables, retail_tables
@@ -110,7 +111,7 @@ LEFT JOIN ca ON pr.category_id = ca.category_id
 def claims_fact(t: RetailTables) -> DataFrame:
     """One row per stored claim row with its sale's first-loaded version (not written)."""
     sales = first_arrival(t.sale_records, "sale_id", "loaded_at", SALE_TIES).drop("loaded_at")
-    joined = t.warranty_claims.join(sales, "sale_id", "left")
+    joined = left_join_spreading_nulls(t.warranty_claims, sales, "sale_id")
     return joined.select(
         "claim_id", "claim_date", F.year("claim_date").alias("claim_year"), "sale_id",
         "repair_status", "sale_date", "store_id", "product_id", "quantity",

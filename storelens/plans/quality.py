@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import rounded_ratio
-from storelens.operators import dimension, dimension_survivors
+from storelens.operators import dimension, dimension_survivors, left_join_spreading_nulls
 from storelens.sources import (
     KEY_COLUMNS,
     SCHEMAS,
@@ -436,7 +436,7 @@ def quarantine_invalid_claims(spark: SparkSession, source: "str | RetailTables",
     known_sales = (t.sale_records.select("sale_id").distinct()
                    .withColumn("_sale_known", F.lit(True)))
     cols = t.warranty_claims.columns
-    flagged = t.warranty_claims.join(known_sales, "sale_id", "left")
+    flagged = left_join_spreading_nulls(t.warranty_claims, known_sales, "sale_id")
     reason = (F.when(F.col("claim_date").isNull(), "missing_date")
               .when(~F.coalesce(F.col("_sale_known"), F.lit(False)), "unknown_sale")
               .when(~F.coalesce(F.col("repair_status").isin(*VALID_STATUSES), F.lit(False)),

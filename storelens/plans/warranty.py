@@ -110,6 +110,22 @@ GROUP BY ROLLUP (repair_status) HAVING count(*) > 0
 """
 
 
+def _dated_pairs(t: RetailTables, claims: DataFrame | None = None) -> DataFrame:
+    """Claim-sale pairs on sale_id as (claim_date, sale_date, pairs), without listing pairs.
+
+    Each side is first reduced to one row per (sale_id, date) with its row
+    count, so a sale stored many times with many claims joins as one row per
+    distinct date pair and ``pairs`` carries the product of the counts.
+    """
+    claims = t.warranty_claims if claims is None else claims
+    per_claim_day = (claims.where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull())
+                     .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
+    per_sale_day = (t.sale_records.where(F.col("sale_date").isNotNull())
+                    .groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("ns")))
+    return (per_claim_day.join(per_sale_day, "sale_id")
+            .select("claim_date", "sale_date", (F.col("nc") * F.col("ns")).alias("pairs")))
+
+
 def claims_within_days(spark: SparkSession, source: "str | RetailTables",
                        days: int = 180) -> DataFrame:
     """Claim-sale pairs where the claim is at most ``days`` after the sale.
@@ -117,10 +133,9 @@ def claims_within_days(spark: SparkSession, source: "str | RetailTables",
     There is no lower bound: a claim dated before its sale counts.
     """
     t = retail_tables(spark, source)
-    claims = t.warranty_claims.select("sale_id", "claim_date")
-    sales = t.sale_records.select("sale_id", "sale_date")
-    return (claims.join(sales, "sale_id")
-            .agg(F.count_if(F.datediff("claim_date", "sale_date") <= days)
+    within = F.datediff("claim_date", "sale_date") <= days
+    return (_dated_pairs(t)
+            .agg(F.coalesce(F.sum(F.when(within, F.col("pairs"))), F.lit(0)).cast("bigint")
                  .alias("warranty_claims")))
 
 
@@ -464,13 +479,10 @@ def days_to_claim_histogram(spark: SparkSession, source: "str | RetailTables") -
     negative bands.  Pairs with a NULL date are left out.
     """
     t = retail_tables(spark, source)
-    claims = (t.warranty_claims.where(F.col("claim_date").isNotNull())
-              .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("n")))
-    sales = t.sale_records.where(F.col("sale_date").isNotNull()).select("sale_id", "sale_date")
     band = F.floor(F.datediff("claim_date", "sale_date") / 30).cast("bigint")
-    return (claims.join(sales, "sale_id")
+    return (_dated_pairs(t)
             .groupBy(band.alias("band"))
-            .agg(F.sum("n").alias("claims"))
+            .agg(F.sum("pairs").alias("claims"))
             .select("band", (F.col("band") * 30).alias("band_start"), "claims"))
 
 

@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import plain_text, rounded_ratio, thousands
-from storelens.operators import equal_count_tiles, first_per_key, latest_per_key
+from storelens.operators import (
+    equal_count_tiles,
+    first_per_key,
+    latest_per_key,
+    left_join_spreading_nulls,
+)
 
 
 def brute_tiles(values, tiles):
@@ -104,3 +109,26 @@ def test_latest_version_wins_then_smallest(spark):
     df = spark.createDataFrame(rows, "id long, status string, loaded_at timestamp_ntz")
     got = {r.id: r.status for r in latest_per_key(df, "id", "loaded_at", ["status"]).collect()}
     assert got == {1: "Paid Repaired", 2: "Pending", 3: "Pending"}
+
+
+@pytest.mark.parametrize("key_type", ["string", "long"])
+def test_left_join_spreading_nulls_matches_left_join(spark, key_type):
+    rnd = random.Random(7)
+    conv = str if key_type == "string" else int
+    # Small keys, so that salts of NULL-key rows collide with real keys.
+    left = [(i, None if rnd.random() < 0.4 else conv(rnd.randrange(6))) for i in range(200)]
+    left += [left[0], left[1]]
+    right = [(conv(k), f"v{k}{j}") for k in range(4) for j in range(rnd.randrange(1, 3))]
+    ldf = spark.createDataFrame(left, f"id long, k {key_type}")
+    rdf = spark.createDataFrame(right, f"k {key_type}, v string")
+
+    def order(r):
+        return r[0], str(r[1]), str(r[2])
+
+    got = sorted((tuple(r) for r in left_join_spreading_nulls(ldf, rdf, "k", spread=4)
+                  .select("id", "k", "v").collect()), key=order)
+    expect = []
+    for i, k in left:
+        partners = [v for rk, v in right if k is not None and rk == k]
+        expect += [(i, k, v) for v in partners] or [(i, k, None)]
+    assert got == sorted(expect, key=order)
