@@ -78,9 +78,16 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def _write_buckets(df: DataFrame, target: str) -> None:
-    """Replace the key buckets present in ``df``; each bucket is written by one task."""
-    (df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+    """Replace the key buckets present in ``df``.
+
+    The rebalance hint shuffles rows by bucket and lets adaptive execution
+    split a large bucket over several tasks (and files) of the advisory
+    partition size, or pack small buckets into one task, so no single task
+    writes a bucket whatever the table size.  Dynamic overwrite replaces all
+    files of each bucket written, so files never pile up across merges.
+    """
+    (df.hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
