@@ -72,6 +72,25 @@ def _root(source) -> str:
     return str(source)
 
 
+# Most batch keys that are broadcast to find the ones already ingested; a
+# hash set of this many 8-byte keys stays in the tens of megabytes.
+KEY_BROADCAST_LIMIT = 2_000_000
+
+
+def _already_ingested(current: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``keys`` (distinct) that ``current`` (one row per key) already holds.
+
+    When the batch has at most ``KEY_BROADCAST_LIMIT`` keys, they are
+    broadcast and the stored key column is only scanned and probed, never
+    shuffled, so a batch costs one column scan however large the table is.
+    Larger batches fall back to a shuffle join of both key sets.
+    """
+    stored = current.select(key)
+    if keys.count() <= KEY_BROADCAST_LIMIT:
+        return F.broadcast(stored.join(F.broadcast(keys), key, "left_semi"))
+    return stored.join(keys, key, "left_semi")
+
+
 def ingest_first_arrivals(batch: DataFrame, batch_id: int, target: str, key: str,
                           ties: Sequence[str]) -> DataFrame:
     """Append the first-arriving row of every id not yet in ``target``; return this batch's rows.
@@ -85,7 +104,8 @@ def ingest_first_arrivals(batch: DataFrame, batch_id: int, target: str, key: str
     if not done:
         winners = first_arrival(batch.where(F.col(key).isNotNull()), key, "loaded_at", ties)
         if current is not None:
-            winners = winners.join(current.select(key), key, "left_anti")
+            winners = winners.join(_already_ingested(current, winners.select(key), key),
+                                   key, "left_anti")
         winners.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append") \
                .parquet(target)
     return spark.read.parquet(target).where(F.col(BATCH) == batch_id).drop(BATCH)
