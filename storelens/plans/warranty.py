@@ -531,6 +531,56 @@ FROM a
 """
 
 
+def claim_rate_by_price_band_year(spark: SparkSession, source: "str | RetailTables",
+                                  low: float = 500, high: float = 1000) -> DataFrame:
+    """Claims per 100 units per (price band, sale year), each sale row's units once.
+
+    Bands are those of ``claims_by_price``: below ``low``, ``low`` to ``high``
+    inclusive, above ``high``.  Products with a NULL price have no band and
+    are left out.  Sales are reduced to one row per (product, year) before
+    the product join, so the join carries aggregates, not sale rows.
+    """
+    t = retail_tables(spark, source)
+    per_sale = (t.sale_records.select("sale_id", "product_id", "sale_date", "quantity")
+                .join(claims_per_sale(t.warranty_claims), "sale_id", "left"))
+    per_product = (per_sale
+                   .groupBy("product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
+                   .agg(F.sum("quantity").alias("units"),
+                        F.sum(F.coalesce("claims", F.lit(0))).alias("claims")))
+    products = dimension(t, "products", t.products.where(F.col("price").isNotNull())
+                         .select("product_id", "price"))
+    price = F.col("price")
+    band = (F.when(price < F.lit(low), PRICE_BANDS[0])
+            .when(price <= F.lit(high), PRICE_BANDS[1])
+            .otherwise(PRICE_BANDS[2]))
+    return (per_product.join(products, "product_id")
+            .groupBy(band.alias("product_range"), "sale_year")
+            .agg(F.sum("units").alias("units"), F.sum("claims").alias("claims"))
+            .withColumn("claims_per_100_units", rounded_ratio("claims", "units", 2)))
+
+
+CLAIM_RATE_BY_PRICE_BAND_YEAR_SQL = """
+WITH cps AS (
+  SELECT sale_id, count(*) AS n FROM warranty_claims WHERE sale_id IS NOT NULL GROUP BY sale_id),
+j AS (
+  SELECT CASE WHEN p.price < 500 THEN 'LOW RANGE PRODUCT'
+              WHEN p.price <= 1000 THEN 'MID RANGE PRODUCT'
+              ELSE 'HIGH RANGE PRODUCT' END AS product_range,
+         year(s.sale_date) AS sale_year, s.quantity, coalesce(cps.n, 0) AS n
+  FROM sale_records s JOIN products p ON s.product_id = p.product_id
+  LEFT JOIN cps ON s.sale_id = cps.sale_id
+  WHERE p.price IS NOT NULL),
+a AS (
+  SELECT product_range, sale_year, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(n) AS BIGINT) AS claims
+  FROM j GROUP BY product_range, sale_year)
+SELECT *, CASE WHEN units <> 0 THEN
+  sign(claims) * sign(units) * CAST((abs(claims) * 20000 + abs(units)) // (2 * abs(units)) AS DOUBLE) / 100
+  END AS claims_per_100_units
+FROM a
+"""
+
+
 def claims_before_sale(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
     """Every claim-sale pair where the claim is dated before the sale, with the days early."""
     t = retail_tables(spark, source)

@@ -20,17 +20,26 @@ from pyspark.sql import SparkSession
 PACKAGE_FOLDER = "storelens"
 
 
+# Folders made for local sessions that have no shared folder, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``, set for local sessions if missing."""
+    """The shared folder of ``spark.checkpoint.dir``; a local session without it gets its own.
+
+    The setting cannot change once a session runs, so the folder made for a
+    local session is remembered for the life of its application.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not (context.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name an output folder explicitly")
-    folder = tempfile.mkdtemp(prefix="storelens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = _LOCAL_FOLDERS.get(context.applicationId)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="storelens-")
+        _LOCAL_FOLDERS[context.applicationId] = folder
     return folder
 
 

@@ -35,7 +35,10 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        # The setting is fixed once a session starts; restart with a test folder.
+        session.stop()
+        session = (builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+                   .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
