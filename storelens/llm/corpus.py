@@ -48,10 +48,16 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes other than blank and tab to carriage return, and words before each text."""
+#: Bytes of words: all but blank and tab to carriage return.
+WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+#: Bytes of letters and digits, with all of those beyond ASCII.
+LETTER_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of word bytes that stays in one text, and the number of words before each text."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 32) & ((data - np.uint8(9)) > 4)
+    inside[1:-1] = kind[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     cuts = bounds[1:-1]
@@ -94,3 +100,15 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes, runs over a text's end included."""
     at = np.arange(max(0, len(words) - size + 1))
     return span_hashes(words, at, at + size, _WINDOW_MULTIPLIER)
+
+
+def document_features(codes: np.ndarray, before: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of each document, cut to ``bits`` bits, and the number of them before each document.
+
+    ``before`` has the number of codes before each document, and their total at the end.
+    """
+    docs = np.repeat(np.arange(len(before) - 1, dtype=np.uint64), np.diff(before))
+    keys = np.sort((docs << np.uint64(bits)) | (codes & np.uint64((1 << bits) - 1)))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+    starts = np.searchsorted(keys, np.arange(len(before), dtype=np.uint64) << np.uint64(bits))
+    return (keys & np.uint64((1 << bits) - 1)).astype(np.uint32), starts
