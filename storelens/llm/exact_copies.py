@@ -53,7 +53,8 @@ def mark_exact_copies(docs: DataFrame, identifiers: Sequence[Callable[[Column],
               .where("group_size > 1"))
     found = (listed.join(groups, "_recipe", "left")
              .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")))
-             .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long"))))
+             .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
+             .repartition("_recipe", "doc_id"))  # so that the join can split a large group
     # Only rows that repeat a doc_id and a text meet in one window.
     first = F.row_number().over(Window.partitionBy("_recipe", "doc_id").orderBy("text_sha256")) == 1
     return (found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first).drop("_recipe"))
