@@ -236,8 +236,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .mapInArrow(_surroundings(length), _SPOTS))
     spans = (spots.repartition(F.coalesce("anchor", "doc")).sortWithinPartitions("anchor").mapInArrow(_sort(length), _SPANS)
              .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    # Joined to the texts alone, as above, so that one shuffle of them serves both joins.
     others = [c for c in docs.columns if c not in ("n_bytes", "removed", "kept")]
-    return keyed.join(spans, "_doc", "left").withColumn("_found", _remover()("text", "_spans")).select(*others, "_found.*")
+    rest = keyed.select("_doc", *(c for c in others if c != "text"))
+    return (keyed.select("_doc", "text").join(spans, "_doc", "left").join(rest, "_doc")
+            .withColumn("_found", _remover()("text", "_spans")).select(*others, "_found.*"))
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
