@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_documents, text_slices, window_hashes, word_hashes, word_spans
+from .corpus import mixed, read_documents, text_slices, window_hashes, word_hashes, word_spans
 
 WINDOW_WORDS = 20
 #: Text bytes for each range of hashes that is compared at once.
@@ -60,20 +60,43 @@ def _first_of_each(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
     return order, new, later
 
 
-def _by_document(hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each document and its hashes, packed."""
-    order = np.argsort(docs, kind="stable")
-    own, at = np.unique(docs[order], return_index=True)
-    data, ends = _packed(hashes[order]), np.append(at, len(docs))[1:]
-    yield from ((d, data[_KEPT_BYTES * a:_KEPT_BYTES * b]) for d, a, b in zip(own.tolist(), at.tolist(), ends.tolist(), strict=True))
+_ROWS = "part int, settled boolean, docs binary, counts binary, hashes binary"
 
 
-_ROWS = "range int, docs binary, counts binary, hashes binary"
+def _rows(part: np.ndarray, parts: int, docs: np.ndarray, hashes: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    """One packed row for each part: its documents, how many hashes each has, and these."""
+    order = np.lexsort((docs, part))
+    docs, hashes = docs[order], hashes[order]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+    rows = []
+    for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if a < b:
+            own, counts = np.unique(docs[a:b], return_counts=True)
+            rows.append((number, settled, np.diff(own, prepend=0).tobytes(), counts.astype("<u4").tobytes(), _packed(hashes[a:b])))
+        if rows and (len(rows) == 50 or number == parts - 1):
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 3), strict=True)],
+                                             ["part", "settled", "docs", "counts", "hashes"])
+            rows = []
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
-                                      ["range", "docs", "counts", "hashes"])
+def _by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Whether a part is settled, its documents and their hashes; the rows of a part come together."""
+    now, docs, hashes = None, [], []
+    for batch in batches:
+        for *part, own, counts, data in zip(*(batch[c].to_pylist() for c in ("settled", "part", "docs", "counts", "hashes")), strict=True):
+            if part != now and docs:
+                yield now[0], np.concatenate(docs), np.concatenate(hashes)
+                docs, hashes = [], []
+            now = part
+            docs.append(np.repeat(np.cumsum(np.frombuffer(own, np.int64)), np.frombuffer(counts, "<u4")))
+            hashes.append(_unpacked(data))
+    if docs:
+        yield now[0], np.concatenate(docs), np.concatenate(hashes)
+
+
+def _block(docs: np.ndarray, parts: int) -> np.ndarray:
+    """The block of documents that each belongs to."""
+    return (mixed(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def _gather(ranges: int, size: int):
@@ -81,23 +104,10 @@ def _gather(ranges: int, size: int):
         hashes, docs = np.concatenate(hashes), np.concatenate(docs)
         order, new, later = _first_of_each(hashes, docs)
         hashes, docs = hashes[order], docs[order]
-        # Settled documents pass through a range of their own choice: the document's.
-        settled = [(int(d % ranges), np.array([d]).tobytes(), b"", h) for d, h in _by_document(hashes[later], docs[later])]
-        for at in range(0, len(settled), 2_000):
-            yield _rows(settled[at:at + 2_000])
+        yield from _rows(_block(docs[later], ranges), ranges, docs[later], hashes[later], True)
         hashes, docs = hashes[new], docs[new]
         part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        order = np.lexsort((docs, part))
-        hashes, docs, part = hashes[order], docs[order], part[order]
-        cuts = np.searchsorted(part, np.arange(ranges + 1))
-        rows = []
-        for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            if a < b:
-                own, counts = np.unique(docs[a:b], return_counts=True)
-                rows.append((number, np.diff(own, prepend=0).tobytes(), counts.astype("<u4").tobytes(), _packed(hashes[a:b])))
-            if rows and (len(rows) == 50 or number == ranges - 1):
-                yield _rows(rows)
-                rows = []
+        yield from _rows(part, ranges, docs, hashes, False)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, docs, held = [], [], 0
@@ -117,35 +127,30 @@ def _gather(ranges: int, size: int):
     return gather
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and their windows that start earlier elsewhere; the rows of a range come together."""
-    def found(pairs: Iterable[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-        pairs = list(pairs)
-        for at in range(0, len(pairs), 5_000):
-            docs, hashes = zip(*pairs[at:at + 5_000], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(hashes, pa.binary())], ["doc_id", "hashes"])
+def _compare(blocks: int):
+    """Windows that start earlier elsewhere, from the rows of each range of hashes, by block of documents."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for settled, docs, hashes in _by_part(batches):
+            if settled:
+                order = np.arange(len(docs))
+            else:
+                order, _, later = _first_of_each(hashes, docs)
+                order = order[later]
+            yield from _rows(_block(docs[order], blocks), blocks, docs[order], hashes[order], True)
 
-    def compared(hashes: list[np.ndarray], docs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if hashes:
-            hashes, docs = np.concatenate(hashes), np.concatenate(docs)
-            order, _, later = _first_of_each(hashes, docs)
-            order = order[later]
-            yield from found(_by_document(hashes[order], docs[order]))
+    return compare
 
-    now, hashes, docs = None, [], []
-    for batch in batches:
-        settled = []
-        for number, own, counts, data in zip(*(batch[c].to_pylist() for c in ("range", "docs", "counts", "hashes")), strict=True):
-            if not counts:
-                settled.append((int(np.frombuffer(own, np.int64)[0]), data))
-                continue
-            if number != now:
-                yield from compared(hashes, docs)
-                now, hashes, docs = number, [], []
-            hashes.append(_unpacked(data))
-            docs.append(np.repeat(np.cumsum(np.frombuffer(own, np.int64)), np.frombuffer(counts, "<u4")))
-        yield from found(settled)
-    yield from compared(hashes, docs)
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document and all its windows that start earlier elsewhere."""
+    for _, docs, hashes in _by_part(batches):
+        order = np.argsort(docs, kind="stable")
+        own, at = np.unique(docs[order], return_index=True)
+        data, cuts = _packed(hashes[order]), (_KEPT_BYTES * np.append(at, len(docs))).tolist()
+        for k in range(0, len(own), 2_000):
+            some = cuts[k:k + 2_001]
+            yield pa.RecordBatch.from_arrays([pa.array(own[k:k + 2_000]), pa.array([data[a:b] for a, b in zip(some[:-1], some[1:], strict=True)], pa.binary())],
+                                             ["_doc", "_earlier"])
 
 
 def _remover(size: int):
@@ -163,7 +168,7 @@ def _remover(size: int):
             for k, elsewhere in enumerate(earlier[first:last].to_pylist()):
                 if elsewhere:
                     own = slice(cuts[k], cuts[k + 1])
-                    repeated[own] |= np.isin(hashes[own] & _KEPT, _unpacked(b"".join(elsewhere)))
+                    repeated[own] |= np.isin(hashes[own] & _KEPT, _unpacked(elsewhere))
             cover = np.zeros(len(starts) + 1, np.int64)
             np.add.at(cover, places[repeated], 1)
             np.add.at(cover, places[repeated] + size, -1)
@@ -190,9 +195,11 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFr
     """
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     amount = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = (keyed.select(F.col("_doc").alias("doc_id"), "text").mapInArrow(_gather(amount // RANGE_BYTES + 1, size), _ROWS)
-             .repartition("range").sortWithinPartitions("range").mapInArrow(_compare, "doc_id long, hashes binary"))
-    earlier = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("hashes").alias("_earlier"))
+    parts = amount // RANGE_BYTES + 1
+    found = keyed.select(F.col("_doc").alias("doc_id"), "text").mapInArrow(_gather(parts, size), _ROWS)
+    # Both kinds of rows take the same way; settled ones need no comparing.
+    compared = found.repartition("settled", "part").sortWithinPartitions("settled", "part").mapInArrow(_compare(parts), _ROWS)
+    earlier = (compared.repartition("part").sortWithinPartitions("part").mapInArrow(_by_document, "_doc long, _earlier binary"))
     others = [c for c in docs.columns if c not in ("n_words", "removed", "kept_text")]
     return (keyed.join(earlier, "_doc", "left").withColumn("_found", _remover(size)("text", "_earlier")).select(*others, "_found.*"))
 
