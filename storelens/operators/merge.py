@@ -1,134 +1,97 @@
-"""Keyed upserts into a Parquet table: the newest loaded version of each key wins.
-
-The target is partitioned by a hash bucket of the key.  A load is reduced to
-one winner per key, the buckets it touches are read back (partition pruning
-skips the rest), winners are chosen again over old and new rows, and only the
-touched buckets are replaced with dynamic partition overwrite.  The merged
-rows are checkpointed to the shared folder first so that the overwrite never
-reads the files it replaces.
-
-Because the winner of a key is a pure function of the set of versions seen,
-reapplying a load changes nothing and any split of the rows into loads gives
-the same final table.
+"""Keyed tables kept as a log of row versions; readers choose one version per key.
+
+A load appends, in a partition of its own number, the versions that win over
+those stored before it.  Nothing is ever rewritten or deleted, so a stop at any
+point leaves the earlier state readable.  Choosing is a pure function of the
+set of versions, and a load that is repeated appends the same rows again, so
+repeats, stops and any split into loads give the same table.
+
+Totals are a log too: each load appends what it adds to each key.  A repeated
+load appends equal rows under its number, which count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.operators.keyed import first_arrival, latest_per_key
-from storelens.sources.storage import ensure_checkpoint_dir
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
+BATCH = "batch_id"
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a merge target, or None when it does not exist yet."""
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a log with their ``batch_id``, under a declared schema; none when it does not exist yet."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_log(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(path)
+
+
+class VersionedTable:
+    """A table with one current row per ``key``: the ``latest`` or the ``first`` loaded, ties by ``ties``, NULL last."""
+
+    def __init__(self, path: str, schema: T.StructType, key: str, ties: Sequence[str], keep: str = "latest") -> None:
+        self.path, self.schema, self.key = path, schema, key
+        self.choose = partial({"latest": latest_per_key, "first": first_arrival}[keep],
+                              keys=key, time_column="loaded_at", ties=ties)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self.choose(read_log(spark, self.path, self.schema).drop(BATCH))
+
+    def next_batch(self, spark: SparkSession) -> int:
+        return (read_log(spark, self.path, self.schema).agg(F.max(BATCH)).first()[0] or 0) + 1
 
+    def merge(self, load: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Append a load; return the rows it replaced and the rows that are new or replace them.
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        Both depend only on the load and on those of smaller numbers.  Stored
+        versions are read only within the load's range of keys, which skips
+        most files where keys grow with time.
+        """
+        spark, columns = load.sparkSession, self.schema.fieldNames()
+        new = self.choose(load.where(F.col(self.key).isNotNull()).select(*columns))
+        low, high = new.agg(F.min(self.key), F.max(self.key)).first()
+        stored = (read_log(spark, self.path, self.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
+                  .where(F.col(self.key).between(low, high)))
+        before = self.choose(stored.join(new.select(self.key), self.key, "left_semi").select(*columns))
+        append_log(self.choose(before.unionByName(new)).exceptAll(before), self.path, batch_id)
+        after = self.choose(read_log(spark, self.path, self.schema).where(F.col(BATCH) == batch_id).drop(BATCH))
+        return before.join(after.select(self.key), self.key, "left_semi"), after
 
 
 def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
-               time_column: str, ties: Sequence[str], keep: str = "latest",
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``load`` into the Parquet table at ``target`` and return the table.
-
-    ``keep="latest"`` replaces a key with a later-loaded version;
-    ``keep="first"`` keeps the earliest-loaded version and so only ever adds
-    keys.  Ties on ``time_column`` go to the row smallest on ``ties``, NULL last.
-    """
-    choose = latest_per_key if keep == "latest" else first_arrival
-    columns = load.columns
-    incoming = _bucketed(choose(load.where(F.col(key).isNotNull()), key, time_column, ties),
-                         key, buckets)
-    current = read_target(spark, target)
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        existing = current.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
-        incoming = _bucketed(choose(existing.drop(BUCKET).unionByName(
-            incoming.drop(BUCKET)), key, time_column, ties), key, buckets)
-        ensure_checkpoint_dir(spark)
-        incoming = incoming.checkpoint(eager=True)
-    _write_buckets(incoming, target)
-    return spark.read.parquet(target).select(*columns)
-
-
-def _bucketed_keys(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Null-safe equality on ``keys``, so a NULL key matches a NULL key."""
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _write_buckets(df: DataFrame, target: str) -> None:
-    """Replace the key buckets present in ``df``.
-
-    The rebalance hint shuffles rows by bucket and lets adaptive execution
-    split a large bucket over several tasks (and files) of the advisory
-    partition size, or pack small buckets into one task, so no single task
-    writes a bucket whatever the table size.  Dynamic overwrite replaces all
-    files of each bucket written, so files never pile up across merges.
-    """
-    (df.hint("rebalance", BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
-
-
-def replace_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``rows`` (one per key) into ``target``: a key's new row replaces its old one.
-
-    Keys compare null-safely.  Replaying the same rows changes nothing.
-    """
-    incoming = _bucketed_keys(rows, keys, buckets)
-    current = read_target(spark, target)
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        existing = current.join(touched, BUCKET, "left_semi")
-        new_keys = incoming.select(*keys)
-        kept = existing.join(new_keys, _same_keys(existing, new_keys, keys), "left_anti")
-        ensure_checkpoint_dir(spark)
-        incoming = kept.unionByName(incoming).checkpoint(eager=True)
-    _write_buckets(incoming, target)
-
-
-def add_by_key(spark: SparkSession, deltas: DataFrame, target: str, keys: Sequence[str],
-               values: Sequence[str], batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Add ``deltas`` (numeric ``values`` per key) into the totals table at ``target``.
-
-    Every rewritten bucket records the batch that last changed it, and a
-    bucket that already carries ``batch_id`` is skipped, so a batch that is
-    replayed after a failure is never counted twice, even if only some of its
-    buckets had been written.
-    """
-    incoming = (_bucketed_keys(deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]),
-                               keys, buckets)
-                .withColumn("last_batch", F.lit(batch_id).cast("bigint")))
-    current = read_target(spark, target)
-    if current is not None:
-        done = (current.groupBy(BUCKET).agg(F.max("last_batch").alias("applied"))
-                .where(F.col("applied") >= batch_id).select(BUCKET))
-        incoming = incoming.join(done, BUCKET, "left_anti")
-        existing = current.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
-        incoming = (existing.unionByName(incoming).groupBy(*keys, BUCKET)
-                    .agg(*[F.sum(v).alias(v) for v in values],
-                         F.max("last_batch").alias("last_batch")))
-        ensure_checkpoint_dir(spark)
-        incoming = incoming.checkpoint(eager=True)
-    _write_buckets(incoming, target)
+               ties: Sequence[str], keep: str = "latest") -> DataFrame:
+    """Merge ``load`` into the versioned table at ``target`` and return its current rows."""
+    table = VersionedTable(target, load.schema, key, ties, keep)
+    table.merge(load, table.next_batch(spark))
+    return table.rows(spark)
+
+
+def add_totals(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str],
+               values: Sequence[str], batch_id: int) -> None:
+    """Append to the totals at ``path`` what rows ``after`` add and rows ``before`` take away, per key."""
+    taken = before.select(*keys, *[(-F.col(v)).alias(v) for v in values])
+    changes = (after.select(*keys, *values).unionByName(taken).groupBy(*keys)
+               .agg(*[F.sum(v).cast("bigint").alias(v) for v in values]))
+    append_log(changes, path, batch_id)
+
+
+def read_totals(spark: SparkSession, path: str, keys: T.StructType, values: Sequence[str]) -> DataFrame:
+    """Current totals per key."""
+    schema = T.StructType([*keys.fields, *[T.StructField(v, T.LongType()) for v in values]])
+    return (read_log(spark, path, schema).distinct().groupBy(*keys.fieldNames())
+            .agg(*[F.sum(v).alias(v) for v in values]))

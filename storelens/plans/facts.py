@@ -153,7 +153,7 @@ def merge_sales_latest(spark: SparkSession, source: "str | RetailTables",
     """
     t = retail_tables(spark, source)
     path = output_path(spark, "merge_sales_latest", target)
-    return merge_into(spark, t.sale_records, path, "sale_id", "loaded_at", SALE_TIES,
+    return merge_into(spark, t.sale_records, path, "sale_id", SALE_TIES,
                       keep="latest")
 
 
@@ -175,7 +175,7 @@ def merge_claims_latest(spark: SparkSession, source: "str | RetailTables",
     """
     t = retail_tables(spark, source)
     path = output_path(spark, "merge_claims_latest", target)
-    return merge_into(spark, t.warranty_claims, path, "claim_id", "loaded_at", CLAIM_TIES,
+    return merge_into(spark, t.warranty_claims, path, "claim_id", CLAIM_TIES,
                       keep="latest")
 
 

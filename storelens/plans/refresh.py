@@ -1,28 +1,28 @@
 """The daily refresh: run every report with its defaults and write each to its folder.
 
-Each report is written to ``<output>/<report>`` partitioned by the refresh's
-``as_of`` text with dynamic partition overwrite, so a report's rows for this
-refresh replace the previous ones only when its write commits.  After each
-report a row is appended to ``<output>/_manifest`` with its row count and
-the ``as_of`` used; a refresh that is started again with the same output
-and ``as_of`` skips the reports already listed there.
+Every call writes into a folder of its own, ``<output>/<time>/<report>``, and
+appends a row to ``<output>/_manifest`` when a report is complete: its name,
+row count and folder, the ``as_of`` used and the refresh it belongs to.  A call
+after a stop takes up the unfinished refresh and writes only the missing
+reports; a call after a complete one starts anew.  Folders of earlier
+refreshes stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from storelens.operators.merge import read_target
 from storelens.plans import products, stores, trends, warranty
 from storelens.sources import RetailTables, retail_tables
 from storelens.sources.storage import output_path
 
 DEFAULT_AS_OF = dt.datetime(2024, 12, 31, 12, 0, 0)
-MANIFEST_SCHEMA = "report_name string, row_count bigint, as_of string, finished_at timestamp"
+MANIFEST_SCHEMA = ("report_name string, row_count bigint, folder string, as_of string, refresh string, "
+                   "finished_at timestamp")
 
 
 def _reports(as_of: dt.datetime):
@@ -66,6 +66,18 @@ def _reports(as_of: dt.datetime):
 REPORT_NAMES = tuple(name for name, _ in _reports(DEFAULT_AS_OF))
 
 
+def _unfinished(spark: SparkSession, manifest: str, as_of: str) -> tuple[str, set[str]] | None:
+    """The newest refresh for ``as_of`` and its complete reports, if some are missing."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).where(F.col("as_of") == as_of)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = rows.groupBy("refresh").agg(F.collect_set("report_name").alias("done")).orderBy(F.desc("refresh")).first()
+    return (latest.refresh, set(latest.done)) if latest and len(latest.done) < len(REPORT_NAMES) else None
+
+
 def daily_report_refresh(spark: SparkSession, source: "str | RetailTables",
                          output: str | None = None,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -75,28 +87,17 @@ def daily_report_refresh(spark: SparkSession, source: "str | RetailTables",
     """
     t = retail_tables(spark, source)
     out = output_path(spark, "daily_report_refresh", output)
-    tag = as_of.isoformat(sep=" ")
-    manifest_path = f"{out}/_manifest"
-    manifest = read_target(spark, manifest_path)
-    finished = set()
-    if manifest is not None:
-        finished = {r.report_name for r in
-                    manifest.where(F.col("as_of") == tag).select("report_name").distinct()
-                    .collect()}
-    for name, report in _reports(as_of):
-        if name in finished:
-            continue
-        rows = report(spark, t).withColumn("as_of", F.lit(tag))
-        folder = f"{out}/{name}"
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(folder))
-        schema = T.StructType(rows.schema.fields)
-        written = spark.read.schema(schema).parquet(folder).where(F.col("as_of") == tag).count()
-        spark.createDataFrame([(name, written, tag, dt.datetime.now())], MANIFEST_SCHEMA) \
-             .write.mode("append").parquet(manifest_path)
-    done = spark.read.parquet(manifest_path).where(F.col("as_of") == tag)
-    return (done.groupBy("report_name")
-            .agg(F.max_by("row_count", "finished_at").alias("row_count")))
+    tag, reports = as_of.isoformat(sep=" "), _reports(as_of)
+    now = f"{dt.datetime.now():%Y%m%dT%H%M%S.%f}"
+    refresh, done = _unfinished(spark, f"{out}/_manifest", tag) or (now, set())
+    for name, report in reports:
+        if name not in done:
+            folder = f"{out}/{now}/{name}"
+            report(spark, t).write.parquet(folder)
+            row = (name, spark.read.parquet(folder).count(), folder, tag, refresh, dt.datetime.now())
+            spark.createDataFrame([row], MANIFEST_SCHEMA).write.mode("append").parquet(f"{out}/_manifest")
+    return (spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/_manifest").where(F.col("refresh") == refresh)
+            .select("report_name", "row_count"))
 
 
 def _report_sql(name: str) -> str:

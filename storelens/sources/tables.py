@@ -98,27 +98,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Stored schemas already checked in this process, by path.  Later reads pass
-# the stored schema to the reader instead of reading Parquet footers again;
-# a file whose type no longer converts still fails when it is scanned.
-_CHECKED: dict[str, T.StructType] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under its declared schema.
 
-    The first read of a path checks the stored types from the Parquet
-    footers; the data itself is scanned later, with filters and column
-    pruning pushed down by the optimizer.
+    Each read checks the stored types from the Parquet footers; the data
+    itself is scanned later, with filters and column pruning pushed down by
+    the optimizer.
     """
-    path = table_path(root, name)
-    stored = _CHECKED.get(path)
-    if stored is not None:
-        return conform(spark.read.schema(stored).parquet(path), name)
-    df = spark.read.parquet(path)
-    conformed = conform(df, name)
-    _CHECKED[path] = df.schema
-    return conformed
+    return conform(spark.read.parquet(table_path(root, name)), name)
 
 
 @dataclass

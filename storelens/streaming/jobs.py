@@ -5,12 +5,10 @@ them with ``readStream``, keeps its progress in a checkpoint folder, and
 writes through ``foreachBatch`` sinks that are safe to replay: a micro-batch
 that is run again after a failure changes nothing it had already written.
 
-* Ingest (first arrival wins): each batch is reduced to one row per id and
-  appended only for ids not yet in the table; rows carry the batch id, and a
-  batch whose rows are already present is skipped.
-* Upsert (latest version wins): touched key buckets are rewritten with the
-  newest version of each key.
-* Totals: additive deltas per key, applied once per batch and bucket.
+* Sales and claims are kept as logs of versions; each batch appends the
+  versions that win over the stored ones, and readers choose one per id.
+* Totals are logs of changes: a batch adds what its new versions count and
+  takes away what the versions they replace had counted.
 
 Stopping a job and starting it again with the same output folder resumes
 from the saved progress.  Without a named output folder each call starts a
@@ -19,23 +17,24 @@ new, empty job under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.operators import dimension_survivors, first_arrival, latest_per_key
-from storelens.operators.merge import add_by_key, merge_into, read_target, replace_by_key
+from storelens.operators import dimension_survivors
+from storelens.operators.merge import VersionedTable, add_totals, read_totals
 from storelens.sources import SCHEMAS, RetailTables, retail_tables, table_path
 from storelens.sources.storage import output_path
+from storelens.sources.tables import conform
 
 SALE_TIES = ("sale_date", "store_id", "product_id", "quantity")
 CLAIM_LATEST_TIES = ("repair_status", "claim_date", "sale_id")
 CLAIM_FIRST_TIES = ("claim_date", "sale_id", "repair_status")
 # Rows count for a sale day until midnight at the start of the day plus this many days.
 LATENESS_DAYS = 4
-BATCH = "batch_id"
 
 
 def _stream_path(source: str, name: str, override: str | None) -> str:
@@ -48,11 +47,17 @@ def _stream_path(source: str, name: str, override: str | None) -> str:
 
 def read_stream(spark: SparkSession, source: str, name: str, override: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the rows of table ``name`` under its declared schema."""
+    """Stream the rows of table ``name`` under its declared schema, which the files must have."""
+    path = _stream_path(source, name, override)
+    try:
+        conform(spark.read.parquet(path), name)
+    except AnalysisException as error:  # an empty landing folder has no schema yet
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_stream_path(source, name, override))
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None],
@@ -72,55 +77,29 @@ def _root(source) -> str:
     return str(source)
 
 
-# Most batch keys that are broadcast to find the ones already ingested; a
-# hash set of this many 8-byte keys stays in the tens of megabytes.
-KEY_BROADCAST_LIMIT = 2_000_000
+def _sales(path: str) -> VersionedTable:
+    return VersionedTable(path, SCHEMAS["sale_records"], "sale_id", SALE_TIES, keep="first")
 
 
-def _already_ingested(current: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``keys`` (distinct) that ``current`` (one row per key) already holds.
-
-    When the batch has at most ``KEY_BROADCAST_LIMIT`` keys, they are
-    broadcast and the stored key column is only scanned and probed, never
-    shuffled, so a batch costs one column scan however large the table is.
-    Larger batches fall back to a shuffle join of both key sets.
-    """
-    stored = current.select(key)
-    if keys.count() <= KEY_BROADCAST_LIMIT:
-        return F.broadcast(stored.join(F.broadcast(keys), key, "left_semi"))
-    return stored.join(keys, key, "left_semi")
+def _claims(path: str, keep: str = "latest") -> VersionedTable:
+    return VersionedTable(path, SCHEMAS["warranty_claims"], "claim_id",
+                          CLAIM_LATEST_TIES if keep == "latest" else CLAIM_FIRST_TIES, keep)
 
 
-def ingest_first_arrivals(batch: DataFrame, batch_id: int, target: str, key: str,
-                          ties: Sequence[str]) -> DataFrame:
-    """Append the first-arriving row of every id not yet in ``target``; return this batch's rows.
+def _follow(spark: SparkSession, root: str, name: str, table: VersionedTable, checkpoint: str,
+            files: str | None, files_per_batch: int | None,
+            then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
+    """Merge the stream of table ``name`` into ``table`` and return its current rows.
 
-    The rows appended by a batch carry its id, so a replayed batch finds
-    them and appends nothing.
+    ``then`` gets the replaced rows, the new ones and the batch number.
     """
-    spark = batch.sparkSession
-    current = read_target(spark, target)
-    done = current is not None and current.where(F.col(BATCH) == batch_id).limit(1).count() > 0
-    if not done:
-        winners = first_arrival(batch.where(F.col(key).isNotNull()), key, "loaded_at", ties)
-        if current is not None:
-            winners = winners.join(_already_ingested(current, winners.select(key), key),
-                                   key, "left_anti")
-        winners.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append") \
-               .parquet(target)
-    return spark.read.parquet(target).where(F.col(BATCH) == batch_id).drop(BATCH)
-
-
-def _ingest_sales(spark: SparkSession, root: str, out: str, sales_input: str | None,
-                  files_per_batch: int | None) -> str:
-    table = f"{out}/sales"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest_first_arrivals(batch, batch_id, table, "sale_id", SALE_TIES)
+        before, after = table.merge(batch, batch_id)
+        if then:
+            then(before, after, batch_id)
 
-    run_until_caught_up(read_stream(spark, root, "sale_records", sales_input, files_per_batch),
-                        sink, f"{out}/_checkpoints/sales")
-    return table
+    run_until_caught_up(read_stream(spark, root, name, files, files_per_batch), sink, checkpoint)
+    return table.rows(spark)
 
 
 def stream_ingest_sales(spark: SparkSession, source: "str | RetailTables",
@@ -132,10 +111,9 @@ def stream_ingest_sales(spark: SparkSession, source: "str | RetailTables",
     (sale_date, store_id, product_id, quantity), NULL last.  Later copies
     and re-sent rows are dropped.
     """
-    root = _root(source)
     out = output_path(spark, "stream_ingest_sales", output)
-    table = _ingest_sales(spark, root, out, sales_input, files_per_batch)
-    return spark.read.parquet(table).drop(BATCH)
+    return _follow(spark, _root(source), "sale_records", _sales(f"{out}/sales"),
+                   f"{out}/_checkpoints/sales", sales_input, files_per_batch)
 
 
 def stream_upsert_claims(spark: SparkSession, source: "str | RetailTables",
@@ -146,16 +124,9 @@ def stream_upsert_claims(spark: SparkSession, source: "str | RetailTables",
     Ties on ``loaded_at`` go to the smallest (repair_status, claim_date,
     sale_id), NULL last; the result equals a batch merge of the same rows.
     """
-    root = _root(source)
     out = output_path(spark, "stream_upsert_claims", output)
-    table = f"{out}/claims"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, batch, table, "claim_id", "loaded_at", CLAIM_LATEST_TIES)
-
-    run_until_caught_up(read_stream(spark, root, "warranty_claims", claims_input,
-                                    files_per_batch), sink, f"{out}/_checkpoints/claims")
-    return spark.read.parquet(table).select(*SCHEMAS["warranty_claims"].fieldNames())
+    return _follow(spark, _root(source), "warranty_claims", _claims(f"{out}/claims"),
+                   f"{out}/_checkpoints/claims", claims_input, files_per_batch)
 
 
 def stream_daily_store_units(spark: SparkSession, source: "str | RetailTables",
@@ -164,36 +135,26 @@ def stream_daily_store_units(spark: SparkSession, source: "str | RetailTables",
     """Streaming units and sale rows per (store_id, sale_date) of first-arrival sales.
 
     A row counts only if it reached the warehouse before midnight at the
-    start of its sale day plus four days.  The aggregation keeps its state
-    under a watermark on that deadline, so days that can no longer change
-    leave the state store; each day's row in the output is replaced as its
-    totals change.
+    start of its sale day plus four days.  That depends on the row alone, so a
+    day's totals stay current until its deadline and are final from then on.
     """
-    root = _root(source)
     out = output_path(spark, "stream_daily_store_units", output)
-    sales_table = _ingest_sales(spark, root, out, sales_input, files_per_batch)
-    daily_table = f"{out}/daily"
-    ingested = T.StructType(SCHEMAS["sale_records"].fields + [T.StructField(BATCH, T.LongType())])
-    deadline_ntz = F.col("sale_date").cast("timestamp_ntz") + F.expr(
-        f"INTERVAL {LATENESS_DAYS} DAYS")
-    counted = (spark.readStream.schema(ingested).parquet(sales_table)
-               .where(F.col("sale_date").isNotNull() & (F.col("loaded_at") < deadline_ntz))
-               .withColumn("deadline", F.col("sale_date").cast("timestamp")
-                           + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
-               .withWatermark("deadline", f"{LATENESS_DAYS} days")
-               .groupBy("store_id", "sale_date", "deadline")
-               .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sale_lines")))
+    keys = T.StructType([f for f in SCHEMAS["sale_records"] if f.name in ("store_id", "sale_date")])
+    values = ["units", "known", "sale_lines"]
+    deadline = F.col("sale_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, batch.drop("deadline"), daily_table,
-                       ["store_id", "sale_date"])
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("sale_date").isNotNull() & (F.col("loaded_at") < deadline)).select(
+            "store_id", "sale_date", F.coalesce("quantity", F.lit(0)).alias("units"),
+            F.col("quantity").isNotNull().cast("int").alias("known"), F.lit(1).alias("sale_lines"))
+
+    def then(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        add_totals(counted(before), counted(after), f"{out}/daily", keys.fieldNames(), values, batch_id)
 
-    run_until_caught_up(counted, sink, f"{out}/_checkpoints/daily", mode="update")
-    result = read_target(spark, daily_table)
-    if result is None:
-        return spark.createDataFrame([], "store_id bigint, sale_date date, units bigint, "
-                                         "sale_lines bigint")
-    return result.select("store_id", "sale_date", "units", "sale_lines")
+    _follow(spark, _root(source), "sale_records", _sales(f"{out}/sales"), f"{out}/_checkpoints/sales",
+            sales_input, files_per_batch, then)
+    return (read_totals(spark, f"{out}/daily", keys, values).where("sale_lines > 0")
+            .select("store_id", "sale_date", F.when(F.col("known") > 0, F.col("units")).alias("units"), "sale_lines"))
 
 
 def stream_claims_by_status_month(spark: SparkSession, source: "str | RetailTables",
@@ -201,42 +162,22 @@ def stream_claims_by_status_month(spark: SparkSession, source: "str | RetailTabl
                                   files_per_batch: int | None = None) -> DataFrame:
     """Streaming count of current claims per claim month (``yyyy-MM``) and status.
 
-    Each batch finds the previous version of every claim it touches, retracts
-    that version's count and adds the new latest version's, so a claim that
-    moves from ``Pending`` to an outcome counts only under the outcome.
+    Each batch takes back the count of every version it replaces, so a claim
+    that moves from ``Pending`` to an outcome counts only under the outcome.
     """
-    root = _root(source)
     out = output_path(spark, "stream_claims_by_status_month", output)
-    claims_table, counts_table = f"{out}/claims", f"{out}/counts"
-    columns = SCHEMAS["warranty_claims"].fieldNames()
+    keys = T.StructType().add("claim_month", "string").add("repair_status", "string")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        winners = latest_per_key(batch.where(F.col("claim_id").isNotNull()), "claim_id",
-                                 "loaded_at", CLAIM_LATEST_TIES)
-        current = read_target(session, claims_table)
-        if current is None:
-            before = winners.limit(0)
-            after = winners
-        else:
-            before = current.select(*columns).join(winners.select("claim_id"), "claim_id",
-                                                   "left_semi")
-            after = latest_per_key(before.unionByName(winners.select(*columns)), "claim_id",
-                                   "loaded_at", CLAIM_LATEST_TIES)
-        month = F.date_format("claim_date", "yyyy-MM").alias("claim_month")
-        deltas = (after.select(month, "repair_status", F.lit(1).cast("bigint").alias("claims"))
-                  .unionByName(before.select(month, "repair_status",
-                                             F.lit(-1).cast("bigint").alias("claims"))))
-        add_by_key(session, deltas, counts_table, ["claim_month", "repair_status"], ["claims"],
-                   batch_id)
-        merge_into(session, batch, claims_table, "claim_id", "loaded_at", CLAIM_LATEST_TIES)
-
-    run_until_caught_up(read_stream(spark, root, "warranty_claims", claims_input,
-                                    files_per_batch), sink, f"{out}/_checkpoints/claims")
-    counts = read_target(spark, counts_table)
-    if counts is None:
-        return spark.createDataFrame([], "claim_month string, repair_status string, claims bigint")
-    return counts.where(F.col("claims") != 0).select("claim_month", "repair_status", "claims")
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.select(F.date_format("claim_date", "yyyy-MM").alias("claim_month"), "repair_status",
+                           F.lit(1).alias("claims"))
+
+    def then(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        add_totals(counted(before), counted(after), f"{out}/counts", keys.fieldNames(), ["claims"], batch_id)
+
+    _follow(spark, _root(source), "warranty_claims", _claims(f"{out}/claims"), f"{out}/_checkpoints/claims",
+            claims_input, files_per_batch, then)
+    return read_totals(spark, f"{out}/counts", keys, ["claims"]).where("claims <> 0")
 
 
 def incremental_store_month_revenue(spark: SparkSession, source: "str | RetailTables",
@@ -244,37 +185,35 @@ def incremental_store_month_revenue(spark: SparkSession, source: "str | RetailTa
                                     files_per_batch: int | None = None) -> DataFrame:
     """Monthly revenue and units per store, updated by each new load.
 
-    Only rows loaded since the last successful run are read; first-arrival
-    sales joined to one surviving product row per id add their revenue and
-    units to the month they belong to, late rows included.  Rows without a
-    date, a store or a known product are left out.  After any sequence of
-    runs the table equals a full recomputation.
+    Only rows loaded since the last successful run are read.  First-arrival
+    sales are kept as units per store, month and product; prices join when the
+    table is read, so a sale counts as soon as its product is known.  Rows
+    without a date, a store or a known product are left out.  After any
+    sequence of runs the table equals a full recomputation.
     """
     root = _root(source)
     t = retail_tables(spark, root)
     out = output_path(spark, "incremental_store_month_revenue", output)
-    sales_table, months_table = f"{out}/sales", f"{out}/months"
-    products = dimension_survivors(t.products, "product_id").select("product_id", "price")
+    keys = (T.StructType().add("store_id", "long").add("sale_year", "integer").add("sale_month", "integer")
+            .add("product_id", "long"))
+    values = ["units", "known", "sale_lines"]
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new_rows = ingest_first_arrivals(batch, batch_id, sales_table, "sale_id", SALE_TIES)
-        deltas = (new_rows.where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull())
-                  .join(F.broadcast(products), "product_id")
-                  .select("store_id", F.year("sale_date").alias("sale_year"),
-                          F.month("sale_date").alias("sale_month"),
-                          (F.col("quantity") * F.col("price")).alias("revenue"),
-                          F.col("quantity").cast("bigint").alias("units")))
-        add_by_key(batch.sparkSession, deltas, months_table,
-                   ["store_id", "sale_year", "sale_month"], ["revenue", "units"], batch_id)
-
-    run_until_caught_up(read_stream(spark, root, "sale_records", sales_input, files_per_batch),
-                        sink, f"{out}/_checkpoints/sales")
-    months = read_target(spark, months_table)
-    if months is None:
-        return spark.createDataFrame([], "store_id bigint, sale_year int, sale_month int, "
-                                         "revenue double, units bigint")
-    return months.select("store_id", "sale_year", "sale_month",
-                         F.col("revenue").cast("double").alias("revenue"), "units")
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.where("sale_date is not null and store_id is not null and product_id is not null").select(
+            "store_id", F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"), "product_id",
+            F.coalesce("quantity", F.lit(0)).alias("units"), F.col("quantity").isNotNull().cast("int").alias("known"),
+            F.lit(1).alias("sale_lines"))
+
+    def then(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        add_totals(counted(before), counted(after), f"{out}/months", keys.fieldNames(), values, batch_id)
+
+    _follow(spark, root, "sale_records", _sales(f"{out}/sales"), f"{out}/_checkpoints/sales",
+            sales_input, files_per_batch, then)
+    products = dimension_survivors(t.products, "product_id").select("product_id", "price")
+    units = F.when(F.col("known") > 0, F.col("units"))
+    return (read_totals(spark, f"{out}/months", keys, values).where("sale_lines > 0").join(products, "product_id")
+            .groupBy("store_id", "sale_year", "sale_month")
+            .agg(F.sum(units * F.col("price")).cast("double").alias("revenue"), F.sum(units).alias("units")))
 
 
 def stream_country_daily_claims(spark: SparkSession, source: "str | RetailTables",
@@ -285,61 +224,28 @@ def stream_country_daily_claims(spark: SparkSession, source: "str | RetailTables
 
     A claim's first arrival counts (earliest ``loaded_at``, then smallest on
     claim_date, sale_id, repair_status, NULL last).  Its country comes from
-    the first-arrival version of its sale and one surviving store row per
-    id.  A claim that arrives before its sale is counted under a NULL
-    country, and moved to the sale's country when the sale arrives.  Claims
-    without a date are dropped; an unknown sale or store gives NULL.
+    the first-arrival version of its sale and one surviving store row per id,
+    looked up when the counts are read, because claims can arrive before their
+    sales.  Claims without a date are dropped; an unknown sale or store gives NULL.
     """
     root = _root(source)
-    t = retail_tables(spark, root)
     out = output_path(spark, "stream_country_daily_claims", output)
-    sales_table, claims_table = f"{out}/sales", f"{out}/claims"
-    counts_table, moves_table = f"{out}/counts", f"{out}/moves"
-    stores = dimension_survivors(t.stores, "store_id").select("store_id", "country")
-    keys = ["country", "claim_date"]
-
-    def sales_sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        new_sales = ingest_first_arrivals(batch, batch_id, sales_table, "sale_id", SALE_TIES)
-        seen = read_target(session, claims_table)
-        if seen is None:
-            return
-        found = (seen.where(F.col("claim_date").isNotNull()).select("sale_id", "claim_date")
-                 .join(new_sales.select("sale_id", "store_id"), "sale_id")
-                 .join(F.broadcast(stores), "store_id", "left"))
-        moves = (found.select("country", "claim_date", F.lit(1).cast("bigint").alias("claims"))
-                 .unionByName(found.select(F.lit(None).cast("string").alias("country"),
-                                           "claim_date",
-                                           F.lit(-1).cast("bigint").alias("claims"))))
-        add_by_key(session, moves, moves_table, keys, ["claims"], batch_id)
-
-    def claims_sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        new_claims = ingest_first_arrivals(batch, batch_id, claims_table, "claim_id",
-                                           CLAIM_FIRST_TIES)
-        sales = read_target(session, sales_table)
-        found = new_claims.where(F.col("claim_date").isNotNull()).select("sale_id", "claim_date")
-        if sales is not None:
-            found = found.join(sales.select("sale_id", "store_id"), "sale_id", "left")
-        else:
-            found = found.withColumn("store_id", F.lit(None).cast("bigint"))
-        deltas = (found.join(F.broadcast(stores), "store_id", "left")
-                  .select("country", "claim_date", F.lit(1).cast("bigint").alias("claims")))
-        add_by_key(session, deltas, counts_table, keys, ["claims"], batch_id)
-
-    run_until_caught_up(read_stream(spark, root, "sale_records", sales_input, files_per_batch),
-                        sales_sink, f"{out}/_checkpoints/sales")
-    run_until_caught_up(read_stream(spark, root, "warranty_claims", claims_input,
-                                    files_per_batch), claims_sink, f"{out}/_checkpoints/claims")
-    parts = [p for p in (read_target(spark, counts_table), read_target(spark, moves_table))
-             if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "country string, claim_date date, claims bigint")
-    both = parts[0].select(*keys, "claims")
-    for p in parts[1:]:
-        both = both.unionByName(p.select(*keys, "claims"))
-    return (both.groupBy(*keys).agg(F.sum("claims").cast("bigint").alias("claims"))
-            .where(F.col("claims") != 0))
+    keys = T.StructType().add("sale_id", "long").add("claim_date", "date")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.where("claim_date is not null").select("sale_id", "claim_date", F.lit(1).alias("claims"))
+
+    def then(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        add_totals(counted(before), counted(after), f"{out}/counts", keys.fieldNames(), ["claims"], batch_id)
+
+    sales = _follow(spark, root, "sale_records", _sales(f"{out}/sales"), f"{out}/_checkpoints/sales",
+                    sales_input, files_per_batch).select("sale_id", "store_id")
+    _follow(spark, root, "warranty_claims", _claims(f"{out}/claims", keep="first"), f"{out}/_checkpoints/claims",
+            claims_input, files_per_batch, then)
+    stores = dimension_survivors(retail_tables(spark, root).stores, "store_id").select("store_id", "country")
+    return (read_totals(spark, f"{out}/counts", keys, ["claims"]).join(sales, "sale_id", "left")
+            .groupBy("store_id", "claim_date").agg(F.sum("claims").alias("claims")).join(stores, "store_id", "left")
+            .groupBy("country", "claim_date").agg(F.sum("claims").alias("claims")).where("claims <> 0"))
 
 
 _FIRST_SALES_SQL = """

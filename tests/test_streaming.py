@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+import glob
 import os
+import shutil
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from storelens.sources import table_path
+from storelens.operators.merge import VersionedTable
+from storelens.sources import SCHEMAS, TABLE_NAMES, table_path
+from storelens.sources.tables import SchemaMismatch, read_table
 from storelens.streaming import jobs
 from tests.conftest import data_dir, duckdb_rows, rows_match
 
@@ -73,13 +80,73 @@ def test_two_sittings_equal_one_pass(spark, scratch_dir, name, inputs):
     assert ok, why
 
 
-def test_replayed_ingest_batch_appends_nothing(spark, scratch_dir):
-    src = data_dir("sf0.001")
-    batch = spark.read.parquet(table_path(src, "sale_records"))
-    target = os.path.join(scratch_dir, "sales")
-    first = jobs.ingest_first_arrivals(batch, 0, target, "sale_id", jobs.SALE_TIES).count()
-    again = jobs.ingest_first_arrivals(batch, 0, target, "sale_id", jobs.SALE_TIES).count()
-    total = spark.read.parquet(target).count()
-    assert first == again == total
-    later = jobs.ingest_first_arrivals(batch, 1, target, "sale_id", jobs.SALE_TIES).count()
-    assert later == 0
+def _sale(sale_id, day, store=1, product=1, quantity=1, loaded="2024-01-02 01:00:00"):
+    return (sale_id, dt.date.fromisoformat(day), store, product, quantity, dt.datetime.fromisoformat(loaded))
+
+
+def _load(spark, folder, number, *rows):
+    """One more load file with sales made up for the test."""
+    schema = SCHEMAS["sale_records"]
+    table = spark.createDataFrame(list(rows), schema).toArrow()
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(table, os.path.join(folder, f"load-{number}.parquet"))
+
+
+def test_replay_after_a_partial_append_restores_every_row(spark, scratch_dir):
+    batch = spark.read.parquet(table_path(data_dir("sf0.001"), "sale_records"))
+    table = VersionedTable(os.path.join(scratch_dir, "sales"), SCHEMAS["sale_records"], "sale_id", jobs.SALE_TIES, "first")
+    _, first = table.merge(batch.repartition(4), 1)
+    whole = first.count()
+    parts = glob.glob(os.path.join(scratch_dir, "sales", "batch_id=1", "*.parquet"))
+    os.rename(parts[0], os.path.join(scratch_dir, "lost"))
+    assert whole == batch.select("sale_id").distinct().count()
+    assert table.merge(batch, 1)[1].count() == table.rows(spark).count() == whole
+    assert table.merge(batch, 2)[1].count() == 0
+
+
+def test_equal_load_times_in_different_batches(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    for number, quantity in enumerate((5, 3, 4)):
+        _load(spark, landing, number, _sale(1, "2024-01-01", quantity=quantity))
+        rows = jobs.stream_ingest_sales(spark, data_dir("sf0.001"), output=out, sales_input=landing).collect()
+    assert [(r.sale_id, r.quantity) for r in rows] == [(1, 3)]
+
+
+def test_future_dated_sale_drops_no_other(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _load(spark, landing, 0, _sale(1, "2034-05-01"))
+    jobs.stream_daily_store_units(spark, data_dir("sf0.001"), output=out, sales_input=landing)
+    _load(spark, landing, 1, _sale(2, "2024-01-01", quantity=2), _sale(3, "2023-12-01"))
+    rows = jobs.stream_daily_store_units(spark, data_dir("sf0.001"), output=out, sales_input=landing).collect()
+    assert {(str(r.sale_date), r.units) for r in rows} == {("2034-05-01", 1), ("2024-01-01", 2)}
+
+
+def test_revenue_after_small_loads_and_a_late_product(spark, scratch_dir):
+    tables, landing, out = (os.path.join(scratch_dir, x) for x in ("tables", "landing", "out"))
+    os.makedirs(tables)
+    for name in TABLE_NAMES:
+        shutil.copy(table_path(data_dir("sf0.001"), name), tables)
+    stored = pq.read_table(table_path(tables, "sale_records"))
+    os.makedirs(landing)
+    pq.write_table(stored, os.path.join(landing, "load-first.parquet"))
+    new = 10 ** 9  # a product that the catalogue lacks until the last load
+    jobs.incremental_store_month_revenue(spark, tables, output=out, sales_input=landing)
+    for number in range(3):
+        _load(spark, landing, number, _sale(10 ** 12 + number, "2024-01-01", store=7, product=new, quantity=2))
+        before = jobs.incremental_store_month_revenue(spark, tables, output=out, sales_input=landing).where("store_id = 7").count()
+        assert before == 0
+    products = pq.read_table(table_path(tables, "products"))
+    row = products.slice(0, 1).set_column(0, products.schema.field(0), pa.array([new], pa.int64()))
+    row = row.set_column(4, products.schema.field(4), pa.array([decimal.Decimal("10.50")], products.schema.field(4).type))
+    pq.write_table(pa.concat_tables([products, row]), table_path(tables, "products"))
+    after = jobs.incremental_store_month_revenue(spark, tables, output=out, sales_input=landing).where("store_id = 7").collect()
+    assert [(r.sale_year, r.sale_month, r.revenue, r.units) for r in after] == [(2024, 1, 63.0, 6)]
+
+
+def test_replaced_file_without_a_column_is_refused(spark, scratch_dir):
+    shutil.copy(table_path(data_dir("sf0.001"), "stores"), scratch_dir)
+    assert read_table(spark, scratch_dir, "stores").count()
+    path = table_path(scratch_dir, "stores")
+    pq.write_table(pq.read_table(path).drop_columns(["country"]), path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch_dir, "stores")
