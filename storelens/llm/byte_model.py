@@ -142,6 +142,18 @@ class ByteModel:
         return np.diff(sums[bounds])
 
 
+def _commonest(rows: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the largest counts, ``most`` at most: all those from one of a few hundred steps of size upwards."""
+    step = F.floor(F.log(F.col(count)) * 10)
+    cut, left = None, most
+    for level, size in sorted(map(tuple, rows.groupBy(step).count().collect()), reverse=True):
+        left -= size
+        if left < 0:
+            break
+        cut = level
+    return rows.where(step >= cut) if cut is not None else rows.limit(0)
+
+
 def train_levels(counts: DataFrame, most: tuple[int, int] = LONG_CONTEXTS) -> list[tuple[np.ndarray, np.ndarray]]:
     """Runs and their counts for each length of context; of the longer contexts the commonest."""
     runs, levels = counts.where(F.col("kind") == _RUNS), []
@@ -149,7 +161,7 @@ def train_levels(counts: DataFrame, most: tuple[int, int] = LONG_CONTEXTS) -> li
         own = (runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("run")).agg(F.sum("n").alias("n"))
                .withColumn("context", F.shiftright("run", 8)))
         if order >= ORDER - 1:
-            common = own.groupBy("context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "context").limit(most[order - ORDER + 1])
+            common = _commonest(own.groupBy("context").agg(F.sum("n").alias("all")), "all", most[order - ORDER + 1])
             own = own.join(common, "context", "left_semi")
         found = own.select("run", "n").toPandas()
         levels.append((found.run.to_numpy(), found.n.to_numpy()))
@@ -192,7 +204,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = corpus_counts(docs.where(~held_out)).checkpoint()
     words = counts.where(F.col("kind") == _WORDS)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas()
+    common = _commonest(words, "n", COMMON_WORDS).select("key", "n").toPandas()
     keys = common.key.to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
     score = _scorer(train_levels(counts), keys[order], common.n.to_numpy()[order].astype(np.int64))
