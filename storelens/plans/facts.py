@@ -110,7 +110,8 @@ LEFT JOIN ca ON pr.category_id = ca.category_id
 
 def claims_fact(t: RetailTables) -> DataFrame:
     """One row per stored claim row with its sale's first-loaded version (not written)."""
-    sales = first_arrival(t.sale_records, "sale_id", "loaded_at", SALE_TIES).drop("loaded_at")
+    claimed = t.sale_records.join(t.warranty_claims.select("sale_id").distinct(), "sale_id", "left_semi")
+    sales = first_arrival(claimed, "sale_id", "loaded_at", SALE_TIES).drop("loaded_at")
     joined = left_join_spreading_nulls(t.warranty_claims, sales, "sale_id")
     return joined.select(
         "claim_id", "claim_date", F.year("claim_date").alias("claim_year"), "sale_id",

@@ -107,11 +107,12 @@ def least_sold_product_by_country_year(spark: SparkSession,
     t = retail_tables(spark, source)
     products = dimension(t, "products", t.products.select("product_id", "product_name"))
     stores = dimension(t, "stores", t.stores.select("store_id", "country"))
-    per_group = (t.sale_records.select("store_id", "product_id", "sale_date", "quantity")
-                 .join(products, "product_id").join(stores, "store_id")
-                 .groupBy("product_id", "product_name",
-                          F.year("sale_date").cast("bigint").alias("sale_year"), "country")
-                 .agg(F.sum("quantity").alias("total_sales")))
+    per_store = (t.sale_records.groupBy("store_id", "product_id",
+                                        F.year("sale_date").cast("bigint").alias("sale_year"))
+                 .agg(F.sum("quantity").alias("units")))
+    per_group = (per_store.join(products, "product_id").join(stores, "store_id")
+                 .groupBy("product_id", "product_name", "sale_year", "country")
+                 .agg(F.sum("units").alias("total_sales")))
     return (ranked(per_group, ["country", "sale_year"], "total_sales", descending=False)
             .select("product_id", "product_name", "total_sales", "sale_year", "country",
                     F.col("rank").cast("bigint").alias("rank")))

@@ -89,10 +89,16 @@ def _priced_sales(t: RetailTables, sales: DataFrame | None = None) -> DataFrame:
 
 def _store_period_revenue(t: RetailTables, periods: Sequence, sales: DataFrame | None = None
                           ) -> DataFrame:
-    """Revenue (decimal) and units per (store_id, store_name, *periods)."""
-    per_id = (_priced_sales(t, sales)
-              .groupBy("store_id", *periods)
-              .agg(F.sum("line_revenue").alias("revenue"), F.sum("quantity").alias("units")))
+    """Revenue (decimal) and units per (store_id, store_name, *periods).
+
+    Units are summed per product before prices join, so no single sale row
+    moves by its product.
+    """
+    sold = (t.sale_records if sales is None else sales).groupBy("store_id", "product_id", *periods).agg(F.sum("quantity").alias("units"))
+    names = [c for c in sold.columns if c not in ("store_id", "product_id", "units")]
+    products = dimension(t, "products", t.products.select("product_id", "price"))
+    per_id = (sold.join(products, "product_id").groupBy("store_id", *names)
+              .agg(F.sum(F.col("units") * F.col("price")).alias("revenue"), F.sum("units").alias("units")))
     stores = dimension(t, "stores", t.stores.select("store_id", "store_name"))
     keys = [F.col(c) for c in per_id.columns if c not in ("store_id", "revenue", "units")]
     return (per_id.join(stores, "store_id")
@@ -201,6 +207,43 @@ FROM t
 """
 
 
+def growing_store_share(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
+    """Share of stores that are growing and declining, each counted once.
+
+    A store's label compares its latest year with revenue with the recorded
+    year before it; stores with one year count nowhere.  Stores are told apart
+    by id, whatever their names.
+    """
+    t = retail_tables(spark, source)
+    years = (_yearly(t).where("year is not null").groupBy("store_id", "year").agg(F.sum("revenue").alias("revenue"))
+             .where("revenue is not null"))
+    latest = years.groupBy("store_id").agg(F.sort_array(F.collect_list(F.struct("year", "revenue")), asc=False).alias("y"))
+    now, previous = F.col("y")[0]["revenue"], F.get("y", F.lit(1))["revenue"]
+    rate = rounded_ratio(now - previous, previous, 2)
+    counts = (latest.where(F.size("y") > 1).groupBy(F.when(rate > 0, GROWTH).otherwise(DECLINE).alias("status"))
+              .agg(F.count(F.lit(1)).alias("stores")))
+    return (counts.withColumn("total_stores", F.sum("stores").over(Window.partitionBy()))
+            .withColumn("percentage_share", rounded_ratio("stores", "total_stores", 2)))
+
+
+GROWING_STORE_SHARE_SQL = """
+WITH r AS (
+  SELECT s.store_id, year(s.sale_date) AS y, sum(s.quantity * p.price) AS revenue
+  FROM stores st JOIN sale_records s USING (store_id) JOIN products p USING (product_id)
+  WHERE s.sale_date IS NOT NULL GROUP BY 1, 2 HAVING sum(s.quantity * p.price) IS NOT NULL),
+l AS (
+  SELECT *, lag(revenue) OVER (PARTITION BY store_id ORDER BY y) AS previous,
+         row_number() OVER (PARTITION BY store_id ORDER BY y DESC) AS k FROM r),
+s AS (
+  SELECT CASE WHEN previous <> 0 AND (revenue - previous) * 20000 / abs(previous) * sign(previous) >= 1
+    THEN 'GROWTH' ELSE 'DECLINE' END AS status, count(*) AS stores
+  FROM l WHERE k = 1 AND previous IS NOT NULL GROUP BY 1),
+t AS (SELECT *, sum(stores) OVER () AS total FROM s)
+SELECT status, stores, CAST(total AS BIGINT) AS total_stores,
+       CAST((stores * 20000 + total) // (2 * total) AS DOUBLE) / 100 AS percentage_share FROM t
+"""
+
+
 def _monthly(t: RetailTables, years: Sequence[int] | None, drop_null_dates: bool) -> DataFrame:
     sales = t.sale_records
     if years is not None:

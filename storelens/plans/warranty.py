@@ -118,9 +118,12 @@ def _dated_pairs(t: RetailTables, claims: DataFrame | None = None) -> DataFrame:
     distinct date pair and ``pairs`` carries the product of the counts.
     """
     claims = t.warranty_claims if claims is None else claims
-    per_claim_day = (claims.where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull())
+    # Dealt by sale_id once, which serves the counts and the join.
+    per_claim_day = (claims.select("sale_id", "claim_date")
+                     .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()).repartition("sale_id")
                      .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
-    per_sale_day = (t.sale_records.where(F.col("sale_date").isNotNull())
+    per_sale_day = (t.sale_records.select("sale_id", "sale_date")
+                    .where(F.col("sale_date").isNotNull()).repartition("sale_id")
                     .groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("ns")))
     return (per_claim_day.join(per_sale_day, "sale_id")
             .select("claim_date", "sale_date", (F.col("nc") * F.col("ns")).alias("pairs")))
@@ -280,6 +283,34 @@ FROM r ORDER BY country NULLS FIRST
 """
 
 
+def claim_chance_per_purchase(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
+    """Percentage chance that a purchase leads to a claim, for each country.
+
+    A purchase is a distinct ``sale_id`` of the country, claimed if any claim
+    names it; units, copies and second claims change nothing.
+    """
+    t = retail_tables(spark, source)
+    stores = dimension(t, "stores", t.stores.select("store_id", "country").distinct())
+    sales = t.sale_records.select("sale_id", "store_id").join(stores, "store_id").select("country", "sale_id").distinct()
+    claimed = t.warranty_claims.select("sale_id").distinct().withColumn("claimed", F.lit(1))
+    per_country = (sales.join(claimed, "sale_id", "left").groupBy("country")
+                   .agg(F.count(F.lit(1)).alias("purchases"), F.count("claimed").alias("claimed_purchases")))
+    chance = plain_text(rounded_ratio("claimed_purchases", "purchases", 2))
+    return (per_country.withColumn("percentage_chance", F.when(F.col("claimed_purchases") == 0, F.lit(NO_CLAIM_LABEL)).otherwise(chance))
+            .orderBy(F.col("country").asc_nulls_first()))
+
+
+CLAIM_CHANCE_PER_PURCHASE_SQL = """
+WITH a AS (
+  SELECT st.country, count(DISTINCT s.sale_id) AS n,
+         count(DISTINCT s.sale_id) FILTER (s.sale_id IN (SELECT sale_id FROM warranty_claims WHERE sale_id IS NOT NULL)) AS c
+  FROM stores st JOIN sale_records s USING (store_id) GROUP BY 1)
+SELECT country, n AS purchases, c AS claimed_purchases, CASE WHEN c = 0 THEN 'No Claim Chance' ELSE
+  regexp_replace(regexp_replace(printf('%.2f', CAST((c * 20000 + n) // (2 * n) AS DOUBLE) / 100), '0+$', ''), '\\.$', '') END AS percentage_chance
+FROM a ORDER BY country NULLS FIRST
+"""
+
+
 def _shift_years(ts: dt.datetime, years: int) -> dt.datetime:
     """Same calendar day ``years`` later (or earlier), 29 February becoming the 28th."""
     y = ts.year + years
