@@ -48,6 +48,20 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
 
 
+def training_sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """All labelled rows, or about ``rows`` of them by the hash of their ``doc_id``.
+
+    The choice depends on ``doc_id`` alone, so Spark makes it before any text moves.
+    """
+    total = labelled.count()
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit((1 << 20) * rows // max(rows, total)))
+
+
+def one_after_another(features: DataFrame) -> DataFrame:
+    """A sample's rows in one task, in an order that does not change between runs."""
+    return features.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "features")
+
+
 #: Bytes of words: all but blank and tab to carriage return.
 WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 #: Bytes of letters and digits, with all of those beyond ASCII.

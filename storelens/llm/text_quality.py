@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from .corpus import document_features, fold, mixed, read_documents, text_slices, word_hashes, word_spans
+from .corpus import (document_features, fold, mixed, one_after_another, read_documents, text_slices, training_sample,
+                     word_hashes, word_spans)
 
 #: Features are hashed to this many bits.
 FEATURE_BITS = 18
-#: Labelled rows the support vector machine is fitted to; beyond that many, those with the least hash of their id.
+#: Labelled rows the support vector machine is fitted to; of more, a sample of about this size.
 TRAINING_ROWS = 20_000
 COST, PASSES, SMOOTHING = 1.0, 10, 1.0
 #: Codes beyond all runs of three bytes.
@@ -135,9 +136,8 @@ def train_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """A model from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count."""
     labelled = labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
     ratios = count_ratios(labelled.select("text", "label"))
-    sample = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows)
-              .select("label", _features("text").alias("features")))
-    found = sample.coalesce(1).mapInArrow(_train(ratios), "weights binary, slope double, middle double").first()
+    features = training_sample(labelled, rows).select("doc_id", "label", _features("text").alias("features"))
+    found = one_after_another(features).mapInArrow(_train(ratios), "weights binary, slope double, middle double").first()
     return Model(np.frombuffer(found.weights, np.float32), (ratios ** 2).astype(np.float32), found.slope, found.middle)
 
 

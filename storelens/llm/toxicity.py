@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from .corpus import (LETTER_BYTES, document_features, fold, lower_ascii, mixed, read_documents, text_slices,
-                     word_hashes, word_spans)
+from .corpus import (LETTER_BYTES, document_features, fold, lower_ascii, mixed, one_after_another, read_documents,
+                     text_slices, training_sample, word_hashes, word_spans)
 
 #: Features are hashed to this many bits.
 FEATURE_BITS = 20
-#: Labelled rows to learn from; beyond that many, those with the least hash of their id.
+#: Labelled rows to learn from; of more, a sample of about this size.
 TRAINING_ROWS = 20_000
 PASSES = 3
 RATE, STEADY, L1, L2 = 1.0, 1.0, 3.0, 0.1
@@ -88,11 +88,11 @@ def _features(texts: pa.Array) -> pa.Array:
 
 def train_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
     """Weights by feature and the constant, from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count."""
-    sample = (labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows)
-              .select(F.col("label").cast("double").alias("label"), _features("text").alias("features")))
-    found = sample.coalesce(1).mapInArrow(_train, "feature long, weight double").toPandas()
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    sample = training_sample(labelled.where("label is not null"), rows)
+    features = sample.select("doc_id", F.col("label").cast("double").alias("label"), _features("text").alias("features"))
+    found = one_after_another(features).mapInArrow(_train, "feature long, weight double").toPandas()
     known = found[found.feature >= 0]
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[known.feature] = known.weight
     return weights, float(found.weight[found.feature < 0].iloc[0])
 
