@@ -23,7 +23,7 @@ from .corpus import read_documents
 
 BLANK = "▁"
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 _CODECS: dict[bytes, PieceCodec] = {}
 
