@@ -33,7 +33,7 @@ PACKED_SHARE = 0.98
 #: Ids after which a segment ends; a document is never cut.
 SEGMENT_IDS = 1 << 20
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 SEGMENT = ("part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
            "bases array<int>, widths binary, starts array<long>, packed binary, "
