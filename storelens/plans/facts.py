@@ -2,14 +2,16 @@
 
 Dimensions are reduced to one row per id before they enrich a fact (the row
 smallest on its other columns, NULL last), so enrichment never multiplies
-fact rows.  Fact tables are written partitioned by calendar period with
-dynamic partition overwrite: a run replaces exactly the periods it
-produced, and rerunning it leaves the table unchanged.
+fact rows.  Fact tables are written partitioned by calendar period, each run as
+a new version.  A period shows the rows of the last run that produced it, so
+rerunning a build leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import rounded_ratio
@@ -23,10 +25,10 @@ from storelens.operators import (
 )
 from storelens.operators.merge import merge_into
 from storelens.sources import RetailTables, retail_tables
-from storelens.sources.storage import output_path
+from storelens.sources.storage import new_version, output_path
+
+from .current import CLAIM_TIES, SALE_TIES
 
-SALE_TIES = ("sale_date", "store_id", "product_id", "quantity")
-CLAIM_TIES = ("repair_status", "claim_date", "sale_id")
 
 SALES_FACT_COLUMNS = (
     "sale_id", "sale_date", "sale_year", "sale_month", "store_id", "store_name", "country",
@@ -38,16 +40,20 @@ CLAIMS_FACT_COLUMNS = (
     "store_id", "product_id", "quantity", "days_to_claim", "loaded_at")
 
 
-def _write_periods(df: DataFrame, path: str, periods: list[str]) -> None:
-    """Write ``df`` partitioned by ``periods``, replacing only the periods present.
+def _write_periods(df: DataFrame, folder: str, periods: list[str]) -> DataFrame:
+    """Write ``df`` partitioned by ``periods`` as a new version; return the newest rows of every period.
 
     The rebalance hint shuffles rows by period so that each period is written
     by a few tasks in files of a sensible size, instead of every task writing
     a small file into every period; adaptive execution splits a busy period
     over several tasks.
     """
-    (df.hint("rebalance", *periods).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*periods).parquet(path))
+    df.hint("rebalance", *periods).write.partitionBy(*periods).parquet(new_version(folder))
+    stored = df.sparkSession.read.schema(df.schema.add("version", "string")).parquet(folder)
+    newest = stored.groupBy(*(F.col(p).alias(f"_{p}") for p in periods)).agg(F.max("version").alias("_version"))
+    same = reduce(Column.__and__, (F.col(p).eqNullSafe(F.col(f"_{p}")) for p in periods))
+    # One row per calendar period.
+    return stored.join(F.broadcast(newest), same & (F.col("version") == F.col("_version")))
 
 
 def sales_fact(t: RetailTables) -> DataFrame:
@@ -79,9 +85,8 @@ def build_sales_fact(spark: SparkSession, source: "str | RetailTables",
     ``revenue`` is ``quantity * price``.
     """
     t = retail_tables(spark, source)
-    path = output_path(spark, "build_sales_fact", output)
-    _write_periods(sales_fact(t), path, ["sale_year", "sale_month"])
-    return spark.read.parquet(path).select(*SALES_FACT_COLUMNS)
+    folder = output_path(spark, "build_sales_fact", output)
+    return _write_periods(sales_fact(t), folder, ["sale_year", "sale_month"]).select(*SALES_FACT_COLUMNS)
 
 
 _SURVIVORS_SQL = """
@@ -127,9 +132,8 @@ def build_claims_fact(spark: SparkSession, source: "str | RetailTables",
     negative when the claim is dated first.  Statuses are not cleaned.
     """
     t = retail_tables(spark, source)
-    path = output_path(spark, "build_claims_fact", output)
-    _write_periods(claims_fact(t), path, ["claim_year"])
-    return spark.read.parquet(path).select(*CLAIMS_FACT_COLUMNS)
+    folder = output_path(spark, "build_claims_fact", output)
+    return _write_periods(claims_fact(t), folder, ["claim_year"]).select(*CLAIMS_FACT_COLUMNS)
 
 
 BUILD_CLAIMS_FACT_SQL = """

@@ -12,6 +12,7 @@ conditional counts, then turns the one-row result into rows with ``stack``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from storelens.sources import (
     register_database,
     retail_tables,
 )
-from storelens.sources.storage import output_path
+from storelens.sources.storage import new_version, output_path
 
 # Columns whose value must be present, as (table, column), in report order.
 REQUIRED_COLUMNS = (
@@ -93,8 +94,10 @@ LOAD_RETAIL_TABLES_SQL = " UNION ALL ".join(
     for n in TABLE_NAMES)
 
 
-def _write_replacing(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _write_replacing(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the new current version of the table in ``folder``."""
+    path = new_version(folder)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -247,20 +250,22 @@ def referential_integrity_report(spark: SparkSession,
     """Per foreign key: child rows, rows with a NULL key and rows whose key has no parent."""
     t = retail_tables(spark, source)
     parts = []
-    for child, ccol, parent, pcol in REFERENCES:
-        keys = t.table(parent).select(F.col(pcol).alias(ccol)).distinct()
-        rows = t.table(child).select(ccol)
-        totals = rows.agg(F.count(F.lit(1)).alias("child_rows"),
-                          F.count_if(F.col(ccol).isNull()).alias("null_keys"))
-        orphans = (rows.where(F.col(ccol).isNotNull()).join(keys, ccol, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("orphan_rows")))
-        parts.append(totals.crossJoin(orphans).select(
-            F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("reference"),
-            "child_rows", "null_keys", "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for child in dict.fromkeys(r[0] for r in REFERENCES):
+        own = [r for r in REFERENCES if r[0] == child]
+        # One pass counts the rows of every key of the table; only the counts join the parents.
+        keys = F.explode(F.array(*(F.struct(F.lit(f"{child}.{c} -> {p}.{pc}").alias("reference"), F.col(c).cast("string").alias("key"))
+                                   for _, c, p, pc in own)))
+        counts = t.table(child).select(keys.alias("k")).groupBy("k.reference", "k.key").agg(F.count(F.lit(1)).alias("rows"))
+        parents = [t.table(p).select(F.lit(f"{child}.{c} -> {p}.{pc}").alias("reference"), F.col(pc).cast("string").alias("key"), F.lit(True).alias("known"))
+                   for _, c, p, pc in own]
+        known = reduce(DataFrame.unionByName, parents).distinct()
+        orphan = F.col("key").isNotNull() & F.col("known").isNull()
+        parts.append(counts.join(known, ["reference", "key"], "left").groupBy("reference").agg(
+            F.sum("rows").alias("child_rows"), F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_rows")))
+    references = spark.createDataFrame([(f"{c}.{cc} -> {p}.{pc}",) for c, cc, p, pc in REFERENCES], "reference string")
+    return (references.join(reduce(DataFrame.unionByName, parts), "reference", "left")
+            .na.fill(0, ["child_rows", "null_keys", "orphan_rows"]))  # tables without rows
 
 
 REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
@@ -368,18 +373,11 @@ FROM sale_records WHERE sale_date IS NOT NULL GROUP BY 1
 
 def _split_and_write(df: DataFrame, reason, spark: SparkSession, job: str,
                      output: str | None) -> DataFrame:
-    """Write passing rows to ``<out>/clean`` and failing rows with reason to ``<out>/quarantine``.
-
-    The reason is a deterministic function of the row, so the two writes
-    partition the input exactly: no row is lost or written twice.
-    """
-    base = output_path(spark, job, output)
-    routed = df.withColumn("reason", reason).drop("_reason")
-    routed.where(F.col("reason").isNull()).drop("reason") \
-          .write.mode("overwrite").parquet(f"{base}/clean")
-    routed.where(F.col("reason").isNotNull()) \
-          .write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    """Write all rows once: passing ones to ``quarantined=false``, failing ones with reason to ``quarantined=true``."""
+    path = new_version(output_path(spark, job, output))
+    routed = df.withColumn("reason", reason).drop("_reason").withColumn("quarantined", F.col("reason").isNotNull())
+    routed.write.partitionBy("quarantined").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).where("quarantined")
 
 
 def _sale_reason():

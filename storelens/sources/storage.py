@@ -43,6 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_version(folder: str) -> str:
+    """A new folder ``version=<time>`` under ``folder`` for one run's rows.
+
+    The greatest version is the current one.  Earlier ones stay readable until
+    their owner deletes them.
+    """
+    return f"{folder}/version={time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def output_path(spark: SparkSession, job: str, output: str | None = None) -> str:
     """``output`` if given, else a new run folder ``<spark.checkpoint.dir>/storelens/<job>/<run>``.
 
