@@ -18,6 +18,8 @@ from pyspark.sql.types import BinaryType
 from .corpus import (LETTER_BYTES, document_features, fold, lower_ascii, mixed, one_after_another, read_documents,
                      text_slices, training_sample, word_hashes, word_spans)
 
+#: Bytes of text turned into features at once; each word has four features, so this is less than elsewhere.
+FEATURE_SLICE_BYTES = 512 << 10
 #: Features are hashed to this many bits.
 FEATURE_BITS = 20
 #: Labelled rows to learn from; of more, a sample of about this size.
@@ -33,7 +35,7 @@ def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Features are words, word stems, word pairs, and pairs with one word between.
     """
-    for _, _, data, bounds in text_slices(texts):
+    for _, _, data, bounds in text_slices(texts, FEATURE_SLICE_BYTES):
         data = lower_ascii(data)
         starts, ends, before = word_spans(data, bounds, LETTER_BYTES)
         words = word_hashes(data, starts, ends)
