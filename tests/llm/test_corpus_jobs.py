@@ -176,6 +176,37 @@ def test_text_probabilities(docs, rows):
     assert all(r.train_tokens == total and r.score <= 0 for r in found)
 
 
+@pytest.mark.parametrize("common", [100, 1_000_000])
+def test_text_scores_use_every_context(spark, monkeypatch, common):
+    monkeypatch.setattr(byte_model, "COMMON_RUNS", common, raising=False)
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(8)]
+    rows = [*enumerate(texts), (8, texts[0][:3_000]), (9, "abc é 日本 the end"), (10, None)]
+    after: dict[bytes, Counter] = {}
+    for text in texts:
+        data = b"\0" * 4 + text.encode()
+        for k in range(4, len(data)):
+            for order in range(5):
+                after.setdefault(data[k - order:k], Counter())[data[k]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        offered, share = set(), 1.0
+        for order in range(4, -1, -1):
+            seen = {b: n for b, n in after.get(context[4 - order:], {}).items() if b not in offered}
+            if byte in seen:
+                return share * (seen[byte] - 0.5) / sum(seen.values())
+            if seen:
+                share *= len(seen) / 2 / sum(seen.values())
+            offered |= seen.keys()
+        return share / (256 - len(offered))
+
+    found = byte_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 8).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        data = b"\0" * 4 + (rows[r.doc_id][1] or "").encode()
+        assert r.score == pytest.approx(sum(log10(chance(data[k - 4:k], data[k])) for k in range(4, len(data))), rel=1e-5)
+
+
 def test_byte_probabilities_sum_to_one():
     text, levels = b"\0" * byte_model.ORDER + b"abracadabra, abracadabra", []
     for order in range(byte_model.ORDER + 1):
