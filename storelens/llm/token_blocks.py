@@ -47,19 +47,19 @@ class WordEncoder:
 
     Byte-level splitting always cuts between a word and the single blank or
     line end after it, so those words can be encoded apart.  Texts with two
-    white spaces in a row, and tokenizers that split otherwise, are encoded whole.
+    white spaces in a row or the string of an added token, and tokenizers that
+    split otherwise, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         known = json.loads(definition)
         split = known.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not known.get("normalizer")
-                        and all(t["special"] for t in known.get("added_tokens", [])))
+                        and not split.get("add_prefix_space") and not known.get("normalizer"))
+        self.added = [t["content"] for t in known.get("added_tokens", [])]
         self.by_word = self.by_word and len(self._whole("\n")) == 4
         self.ids: dict[str, bytes] = {}
 
@@ -86,7 +86,7 @@ class WordEncoder:
             self.ids.clear()
         if new := set().union(*split) - self.ids.keys():
             self._learn(list(new))
-        return [self._joined(words) or self._whole(t) for t, words in zip(texts, split, strict=True)]
+        return [not any(a in t for a in self.added) and self._joined(words) or self._whole(t) for t, words in zip(texts, split, strict=True)]
 
     def _joined(self, words: list[str]) -> bytes | None:
         try:

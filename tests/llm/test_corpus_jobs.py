@@ -74,6 +74,16 @@ def test_token_blocks_round_trip(spark, docs, rows, tmp_path):
         at += len(ids)
 
 
+def test_strings_of_added_tokens_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = token_blocks.WordEncoder(open(file, encoding="utf-8").read()), Tokenizer.from_file(file)
+    texts = ["one<|endoftext|>two", "one <|endoftext|> two", "<|endoftext|>", "<|endoftext|>\n<|endoftext|> x", "<|endof text|>", "one two"]
+    assert encoder.by_word
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 50256 in np.frombuffer(encoder.encode(texts)[0], "<u4")
+
+
 @pytest.mark.parametrize("high", [1, 2, 50_000, 1 << 32])
 def test_blocks_hold_any_ids(high):
     ids = np.random.default_rng(high).integers(0, high, 2_000, dtype=np.uint64).astype(np.uint32)
