@@ -91,6 +91,8 @@ class PieceCodec:
         return [self._joined(words, t) for t, words in zip(texts, split, strict=True)]
 
     def _joined(self, words: list[str], text: str) -> np.ndarray:
+        if BLANK in text:  # it can form one piece with the blank after it
+            return np.array(self.processor.encode(text), np.int32)
         try:
             return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
         except TypeError:  # an empty word: blanks that stand together, at an end or before a line end

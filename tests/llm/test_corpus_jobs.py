@@ -102,6 +102,13 @@ def test_pieces_and_their_source_bytes(docs, rows):
     assert texts == Counter(rows)
 
 
+def test_blank_signs_in_a_text_join_the_blanks_beside_them():
+    codec = PieceCodec(open(piece_model(), "rb").read())
+    texts = ["a▁ 日本", "▁ é", "one▁ two", "▁▁ 語 ▁", "plain text"]
+    assert codec.by_word
+    assert [ids.tolist() for ids in codec.encode(texts)] == codec.processor.encode(texts)
+
+
 def test_character_map_follows_the_library():
     from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
     library = SentencePieceNormalizer(rule_name="nmt_nfkc")
