@@ -67,8 +67,8 @@ class PieceCodec:
         self.blank_last = known.trainer_spec.treat_whitespace_as_suffix
         self.map = CharacterMap(spec.precompiled_charsmap)
         self.bytewise = np.array([p.type == 6 for p in known.pieces])
-        #: Source bytes of each piece where normalising changes nothing but blanks.
-        self.widths = np.where(self.bytewise, 1, [len(p.piece.replace(BLANK, " ").encode()) for p in known.pieces])
+        #: Normalised bytes of each piece.
+        self.sizes = np.where(self.bytewise, 1, [len(p.piece.encode()) for p in known.pieces])
         # No piece runs on from a letter to a blank or over a line end, so words can be encoded apart.
         inner = re.compile(f"[^{BLANK}]{BLANK}|\n")
         self.by_word = (known.trainer_spec.model_type == 2 and known.trainer_spec.byte_fallback
@@ -102,6 +102,11 @@ class PieceCodec:
         """The text as the model sees it, and where in the source each of its bytes begins; the source's end comes last."""
         data, out, starts, at = text.encode(), bytearray(), [], 0
         blank = BLANK.encode() if self.escapes else b" "
+        if data and not (self.map.units or self.trims):  # no prefix is mapped, so all bytes but blanks stay, in one run
+            origins = np.repeat(np.arange(len(data)), np.where(np.frombuffer(data, np.uint8) == 32, len(blank), 1))
+            first, last = (blank * (self.adds_blank and own) for own in (not self.blank_last, self.blank_last))
+            return (first + data.replace(b" ", blank) + last,
+                    np.concatenate([np.zeros(len(first), int), origins, np.full(len(last) + 1, len(data))]))
 
         def put(piece: bytes, start: int) -> None:
             out.extend(piece)
@@ -133,13 +138,12 @@ class PieceCodec:
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First source byte of each piece and the one after its last."""
-        if not (self.map.units or self.trims or self.blank_last or BLANK in text or self.processor.unk_id() in ids):
-            ends = np.cumsum(self.widths[ids]) - self.adds_blank
-            return np.maximum(np.append(-1, ends[:-1]), 0)[:len(ids)], ends
         _, starts = self.normalise(text)
-        pieces = self.processor.encode(text, out_type=str)
-        sizes = [1 if self.bytewise[i] else len(p.encode()) for i, p in zip(ids, pieces, strict=True)]
-        ends = np.cumsum(sizes).astype(int)
+        sizes = self.sizes[ids]
+        if self.processor.unk_id() in ids:  # such a piece is as long as what it stands for
+            pieces = self.processor.encode(text, out_type=str)
+            sizes = np.array([1 if self.bytewise[i] else len(p.encode()) for i, p in zip(ids, pieces, strict=True)])
+        ends = np.cumsum(sizes)
         return starts[ends - sizes], starts[ends]
 
 

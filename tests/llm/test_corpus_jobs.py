@@ -109,6 +109,17 @@ def test_blank_signs_in_a_text_join_the_blanks_beside_them():
     assert [ids.tolist() for ids in codec.encode(texts)] == codec.processor.encode(texts)
 
 
+def test_spans_come_from_the_recorded_alignment(monkeypatch):
+    codec, seen = PieceCodec(open(piece_model(), "rb").read()), []
+    normalise = codec.normalise
+    monkeypatch.setattr(codec, "normalise", lambda text: seen.append(text) or normalise(text))
+    texts = ["one two", " é  日本 😀", "a▁ b"]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        starts, ends = codec.spans(text, ids)
+        assert starts[0] == 0 and ends[-1] == len(text.encode()) and (starts[1:] == ends[:-1]).all()
+    assert seen == texts
+
+
 def test_character_map_follows_the_library():
     from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
     library = SentencePieceNormalizer(rule_name="nmt_nfkc")
