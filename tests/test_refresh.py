@@ -66,7 +66,7 @@ def test_new_refresh_replaces_what_changed(spark, scratch_dir, monkeypatch):
     tables = os.path.join(scratch_dir, "tables")
     os.makedirs(tables)
     for name in TABLE_NAMES:
-        shutil.copy(table_path(data_dir("sf0.001"), name), tables)
+        shutil.copyfile(table_path(data_dir("sf0.001"), name), table_path(tables, name))
     out = os.path.join(scratch_dir, "refresh")
     monkeypatch.setattr(refresh, "_reports", lambda as_of: [("stores_per_country", stores.stores_per_country)])
     monkeypatch.setattr(refresh, "REPORT_NAMES", ("stores_per_country",))

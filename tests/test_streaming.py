@@ -125,7 +125,7 @@ def test_revenue_after_small_loads_and_a_late_product(spark, scratch_dir):
     tables, landing, out = (os.path.join(scratch_dir, x) for x in ("tables", "landing", "out"))
     os.makedirs(tables)
     for name in TABLE_NAMES:
-        shutil.copy(table_path(data_dir("sf0.001"), name), tables)
+        shutil.copyfile(table_path(data_dir("sf0.001"), name), table_path(tables, name))
     stored = pq.read_table(table_path(tables, "sale_records"))
     os.makedirs(landing)
     pq.write_table(stored, os.path.join(landing, "load-first.parquet"))
@@ -144,7 +144,7 @@ def test_revenue_after_small_loads_and_a_late_product(spark, scratch_dir):
 
 
 def test_replaced_file_without_a_column_is_refused(spark, scratch_dir):
-    shutil.copy(table_path(data_dir("sf0.001"), "stores"), scratch_dir)
+    shutil.copyfile(table_path(data_dir("sf0.001"), "stores"), table_path(scratch_dir, "stores"))
     assert read_table(spark, scratch_dir, "stores").count()
     path = table_path(scratch_dir, "stores")
     pq.write_table(pq.read_table(path).drop_columns(["country"]), path)
