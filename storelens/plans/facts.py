@@ -9,9 +9,7 @@ rerunning a build leaves the table unchanged.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import rounded_ratio
@@ -25,7 +23,7 @@ from storelens.operators import (
 )
 from storelens.operators.merge import merge_into
 from storelens.sources import RetailTables, retail_tables
-from storelens.sources.storage import new_version, output_path
+from storelens.sources.storage import output_path, replace_table
 
 from .current import CLAIM_TIES, SALE_TIES
 
@@ -40,20 +38,15 @@ CLAIMS_FACT_COLUMNS = (
     "store_id", "product_id", "quantity", "days_to_claim", "loaded_at")
 
 
-def _write_periods(df: DataFrame, folder: str, periods: list[str]) -> DataFrame:
-    """Write ``df`` partitioned by ``periods`` as a new version; return the newest rows of every period.
+def _write_periods(df: DataFrame, folder: str, table: str, periods: list[str]) -> DataFrame:
+    """Write ``df`` partitioned by ``periods``, each of which it replaces in ``table``.
 
     The rebalance hint shuffles rows by period so that each period is written
     by a few tasks in files of a sensible size, instead of every task writing
     a small file into every period; adaptive execution splits a busy period
     over several tasks.
     """
-    df.hint("rebalance", *periods).write.partitionBy(*periods).parquet(new_version(folder))
-    stored = df.sparkSession.read.schema(df.schema.add("version", "string")).parquet(folder)
-    newest = stored.groupBy(*(F.col(p).alias(f"_{p}") for p in periods)).agg(F.max("version").alias("_version"))
-    same = reduce(Column.__and__, (F.col(p).eqNullSafe(F.col(f"_{p}")) for p in periods))
-    # One row per calendar period.
-    return stored.join(F.broadcast(newest), same & (F.col("version") == F.col("_version")))
+    return replace_table(df.hint("rebalance", *periods), folder, table, *periods)
 
 
 def sales_fact(t: RetailTables) -> DataFrame:
@@ -86,7 +79,7 @@ def build_sales_fact(spark: SparkSession, source: "str | RetailTables",
     """
     t = retail_tables(spark, source)
     folder = output_path(spark, "build_sales_fact", output)
-    return _write_periods(sales_fact(t), folder, ["sale_year", "sale_month"]).select(*SALES_FACT_COLUMNS)
+    return _write_periods(sales_fact(t), folder, "storelens.build_sales_fact", ["sale_year", "sale_month"]).select(*SALES_FACT_COLUMNS)
 
 
 _SURVIVORS_SQL = """
@@ -133,7 +126,7 @@ def build_claims_fact(spark: SparkSession, source: "str | RetailTables",
     """
     t = retail_tables(spark, source)
     folder = output_path(spark, "build_claims_fact", output)
-    return _write_periods(claims_fact(t), folder, ["claim_year"]).select(*CLAIMS_FACT_COLUMNS)
+    return _write_periods(claims_fact(t), folder, "storelens.build_claims_fact", ["claim_year"]).select(*CLAIMS_FACT_COLUMNS)
 
 
 BUILD_CLAIMS_FACT_SQL = """

@@ -20,9 +20,6 @@ from storelens.functions import in_years, percent_text, rounded_ratio
 from storelens.operators import dimension, equal_count_tiles, ranked
 from storelens.sources import RetailTables, retail_tables
 
-# Lifecycle buckets by months since launch, youngest first.
-LIFECYCLE_BUCKETS = ("0-6 months", "6-12 months", "12-18 months", "18+ months")
-
 
 def _units_per_product(sales: DataFrame) -> DataFrame:
     """Units and sale rows per non-NULL product_id."""
@@ -133,21 +130,26 @@ FROM r WHERE rk = 1
 """
 
 
-def _lifecycle_bucket(launch, sold):
-    e6, e12, e18 = (F.add_months(launch, n) for n in (6, 12, 18))
-    return (F.when((launch <= sold) & (sold <= e6), LIFECYCLE_BUCKETS[0])
-            .when((e6 <= sold) & (sold <= e12), LIFECYCLE_BUCKETS[1])
-            .when((e12 <= sold) & (sold <= e18), LIFECYCLE_BUCKETS[2])
-            .otherwise(LIFECYCLE_BUCKETS[3]))
+def _lifecycle_bucket(launch, sold, edges: Sequence[int]):
+    """Label of the first interval between ``edges`` that holds the sale, both ends included."""
+    ends = [F.add_months(launch, n) for n in edges]
+    bucket = F.when((launch <= sold) & (sold <= ends[0]), f"0-{edges[0]} months")
+    for low, high, start, end in zip(edges, edges[1:], ends, ends[1:]):
+        bucket = bucket.when((start <= sold) & (sold <= end), f"{low}-{high} months")
+    return bucket.otherwise(f"{edges[-1]}+ months")
 
 
-def product_lifecycle_units(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
-    """Units per product name by age at sale: 0-6, 6-12, 12-18 or 18+ months after launch.
+def product_lifecycle_units(spark: SparkSession, source: "str | RetailTables",
+                            edges: Sequence[int] = (6, 12, 18)) -> DataFrame:
+    """Units per product name by age at sale, in months after launch: 0-6, 6-12, 12-18 or 18+ by default.
 
-    Edges are computed from the launch date (month ends clamp) and overlap;
-    the first matching bucket wins, so a boundary day falls in the younger
-    bucket.  Sales before launch and NULL dates fall in ``18+ months``.
+    ``edges`` are rising whole months.  They are computed from the launch date
+    (month ends clamp) and overlap; the first matching bucket wins, so a
+    boundary day falls in the younger bucket.  Sales before launch and NULL
+    dates fall in the last one.
     """
+    if not edges or any(low >= high for low, high in zip((0, *edges), edges)):
+        raise ValueError("edges must be positive and rising")
     t = retail_tables(spark, source)
     products = dimension(t, "products", t.products.select("product_id", "product_name",
                                                           "launch_date"))
@@ -155,7 +157,7 @@ def product_lifecycle_units(spark: SparkSession, source: "str | RetailTables") -
              .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units")))
     return (daily.join(products, "product_id")
             .groupBy("product_name",
-                     _lifecycle_bucket(F.col("launch_date"), F.col("sale_date"))
+                     _lifecycle_bucket(F.col("launch_date"), F.col("sale_date"), edges)
                      .alias("launch_sale_interval"))
             .agg(F.sum("units").alias("total_sales"))
             .orderBy(F.col("product_name").asc_nulls_first(),

@@ -28,7 +28,7 @@ from storelens.sources import (
     register_database,
     retail_tables,
 )
-from storelens.sources.storage import new_version, output_path
+from storelens.sources.storage import output_path, replace_table
 
 # Columns whose value must be present, as (table, column), in report order.
 REQUIRED_COLUMNS = (
@@ -94,16 +94,9 @@ LOAD_RETAIL_TABLES_SQL = " UNION ALL ".join(
     for n in TABLE_NAMES)
 
 
-def _write_replacing(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the new current version of the table in ``folder``."""
-    path = new_version(folder)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _dedupe(spark: SparkSession, source, name: str, job: str, output: str | None) -> DataFrame:
     t = retail_tables(spark, source)
-    return _write_replacing(t.table(name).distinct(), output_path(spark, job, output))
+    return replace_table(t.table(name).distinct(), output_path(spark, job, output), f"storelens.{job}")
 
 
 def dedupe_categories(spark: SparkSession, source: "str | RetailTables",
@@ -137,16 +130,16 @@ def dedupe_stores_by_key(spark: SparkSession, source: "str | RetailTables",
                          output: str | None = None) -> DataFrame:
     """Write one stores row per store_id: the smallest on (store_name, country), NULL last."""
     t = retail_tables(spark, source)
-    return _write_replacing(dimension_survivors(t.stores, "store_id"),
-                            output_path(spark, "dedupe_stores_by_key", output))
+    return replace_table(dimension_survivors(t.stores, "store_id"),
+                         output_path(spark, "dedupe_stores_by_key", output), "storelens.dedupe_stores_by_key")
 
 
 def dedupe_products_by_key(spark: SparkSession, source: "str | RetailTables",
                            output: str | None = None) -> DataFrame:
     """Write one products row per product_id: the smallest on its other columns, NULL last."""
     t = retail_tables(spark, source)
-    return _write_replacing(dimension_survivors(t.products, "product_id"),
-                            output_path(spark, "dedupe_products_by_key", output))
+    return replace_table(dimension_survivors(t.products, "product_id"),
+                         output_path(spark, "dedupe_products_by_key", output), "storelens.dedupe_products_by_key")
 
 
 DEDUPE_STORES_BY_KEY_SQL = """
@@ -373,11 +366,9 @@ FROM sale_records WHERE sale_date IS NOT NULL GROUP BY 1
 
 def _split_and_write(df: DataFrame, reason, spark: SparkSession, job: str,
                      output: str | None) -> DataFrame:
-    """Write all rows once: passing ones to ``quarantined=false``, failing ones with reason to ``quarantined=true``."""
-    path = new_version(output_path(spark, job, output))
+    """Write all rows once, failing ones with their reason and ``quarantined`` true, as the table ``storelens.<job>``."""
     routed = df.withColumn("reason", reason).drop("_reason").withColumn("quarantined", F.col("reason").isNotNull())
-    routed.write.partitionBy("quarantined").parquet(path)
-    return spark.read.schema(routed.schema).parquet(path).where("quarantined")
+    return replace_table(routed, output_path(spark, job, output), f"storelens.{job}").where("quarantined")
 
 
 def _sale_reason():

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storelens.operators import dimension, dimension_survivors, left_join_spreading_nulls
 from storelens.sources import RetailTables, retail_tables
-from storelens.sources.storage import new_version, output_path
+from storelens.sources.storage import add_version, output_path, publish, replace_table
 
 from .current import CURRENT_ROWS, current_claims, current_products, current_sales
 from .quality import VALID_STATUSES
@@ -23,24 +22,26 @@ def _known(df: DataFrame, key: str, name: str) -> DataFrame:
 def build_clean_warehouse(spark: SparkSession, source: "str | RetailTables", output: str | None = None) -> DataFrame:
     """Write all five tables with one valid row per key, and count what happened to every row.
 
-    Sales and claims are written once, in folders ``quarantined=false`` and
-    ``quarantined=true``, the latter with the ``reason``.  Claims are checked
-    against the clean sales, so no clean row points to a missing one.  Each
-    run adds a new version of the warehouse.
+    Sales and claims are written once, with ``quarantined`` and the
+    ``reason``.  Claims are checked against the clean sales, so no clean row
+    points to a missing one.  When all five are complete, they replace the
+    tables ``storelens.clean_<table>``.
     """
     t = retail_tables(spark, source)
-    path = new_version(output_path(spark, "build_clean_warehouse", output))
-    for name, key in DIMENSIONS.items():
-        dimension_survivors(t.table(name), key).write.parquet(f"{path}/{name}")
+    folder = output_path(spark, "build_clean_warehouse", output)
+    paths, schemas = {}, {}
+
+    def add(name: str, rows: DataFrame) -> None:
+        paths[name], schemas[name] = add_version(rows, f"{folder}/{name}"), rows.schema
 
     def stored(name: str) -> DataFrame:
-        extra = [] if name in DIMENSIONS else [T.StructField("reason", T.StringType()), T.StructField("quarantined", T.BooleanType())]
-        return spark.read.schema(T.StructType([*t.table(name).schema.fields, *extra])).parquet(f"{path}/{name}")
+        return spark.read.schema(schemas[name]).parquet(paths[name])
 
     def split(name: str, checked: DataFrame, reason) -> None:
-        (checked.withColumn("reason", reason).select(*t.table(name).columns, "reason", F.col("reason").isNotNull().alias("quarantined"))
-         .write.partitionBy("quarantined").parquet(f"{path}/{name}"))
+        add(name, checked.withColumn("reason", reason).select(*t.table(name).columns, "reason", F.col("reason").isNotNull().alias("quarantined")))
 
+    for name, key in DIMENSIONS.items():
+        add(name, dimension_survivors(t.table(name), key))
     stores, products = (dimension(t, n, _known(stored(n), DIMENSIONS[n], f"_{n}")) for n in ("stores", "products"))
     sales = left_join_spreading_nulls(left_join_spreading_nulls(current_sales(t), stores, "store_id"), products, "product_id")
     split("sale_records", sales, F.when(F.col("sale_date").isNull(), "missing_date").when(F.col("_stores").isNull(), "unknown_store")
@@ -50,6 +51,8 @@ def build_clean_warehouse(spark: SparkSession, source: "str | RetailTables", out
     split("warranty_claims", claims, F.when(F.col("claim_date").isNull(), "missing_date").when(F.col("_sale").isNull(), "unknown_sale")
           .when(~F.coalesce(F.col("repair_status").isin(*VALID_STATUSES), F.lit(False)), "bad_status"))
 
+    for name in paths:
+        publish(spark, paths[name], schemas[name], f"storelens.clean_{name}")
     counts = []
     for name in (*DIMENSIONS, "sale_records", "warranty_claims"):
         bad = F.lit(False) if name in DIMENSIONS else F.col("quarantined")
@@ -83,8 +86,8 @@ def build_sales_cube(spark: SparkSession, source: "str | RetailTables", output:
     """Write sales, units, revenue and claims by country, category, year and month, with every subtotal.
 
     ``grouped_by`` names the columns a row is grouped by, so a NULL in one of
-    them is a value and a NULL in any other means "all".  Each run adds a new
-    version of the table.
+    them is a value and a NULL in any other means "all".  Each run replaces
+    the table ``storelens.build_sales_cube``.
     """
     t = retail_tables(spark, source)
     claims = (current_claims(t).where("sale_id IS NOT NULL").groupBy("sale_id")
@@ -100,9 +103,7 @@ def build_sales_cube(spark: SparkSession, source: "str | RetailTables", output:
     named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in LEVELS))
     cube = (finest.cube(*LEVELS).agg(named.alias("grouped_by"), *(F.sum(c).alias(c) for c in sums), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
             .select("grouped_by", *LEVELS, "sale_count", "units", "revenue", "claims", "void_claims"))
-    path = new_version(output_path(spark, "build_sales_cube", output))
-    cube.write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(cube, output_path(spark, "build_sales_cube", output), "storelens.build_sales_cube")
 
 
 BUILD_SALES_CUBE_SQL = "WITH " + CURRENT_ROWS + """,

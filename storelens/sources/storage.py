@@ -7,6 +7,11 @@ caller names none, they write under the cluster's shared folder given by
 without that setting gets a fresh temporary folder; on a cluster a missing
 setting is an error, because a machine-local folder would not be shared by
 the executors.
+
+A table that is built anew becomes a new version in its folder, and a view in
+the session's catalog, such as ``storelens.dedupe_stores``, always shows the
+current rows.  Versions that are no longer shown stay until their owner deletes
+them.
 """
 
 from __future__ import annotations
@@ -15,7 +20,9 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PACKAGE_FOLDER = "storelens"
 
@@ -44,12 +51,51 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_version(folder: str) -> str:
-    """A new folder ``version=<time>`` under ``folder`` for one run's rows.
+    """A new folder ``version=<time>`` under ``folder``; the greatest is the newest."""
+    return f"{folder}/version={time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
 
-    The greatest version is the current one.  Earlier ones stay readable until
-    their owner deletes them.
+def add_version(df: DataFrame, folder: str, *periods: str) -> str:
+    """Write ``df`` as a version of the table in ``folder``, partitioned by ``periods``; return the version's path.
+
+    It stays out of sight until ``publish`` shows it, so readers never see
+    half a table, and nothing written earlier is touched.
     """
-    return f"{folder}/version={time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    path = new_version(f"{folder}/_versions")
+    df.write.partitionBy(*periods).parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, path: str, schema: T.StructType, table: str, *periods: str) -> DataFrame:
+    """Show the version at ``path`` under the catalog name ``table`` from now on; return its rows.
+
+    With ``periods``, the version replaces only the periods it has rows of, and
+    the others keep showing their latest published rows.  Readers use the
+    catalog name: the change is one step, and queries under way finish on the
+    rows they started with.
+    """
+    database = table.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/{PACKAGE_FOLDER}/catalog/{database}.db'")
+    columns = ", ".join(f"CAST(d.`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    source = f"parquet.`{path}` d"
+    if periods:
+        versions, version = path.rsplit("/version=", 1)
+        shown = f"{versions[:-len('_versions')]}_published"
+        # One row per calendar period and version.
+        now = spark.read.schema(schema).parquet(path).select(*periods).distinct().withColumn("version", F.lit(version))
+        now.coalesce(1).write.mode("append").parquet(shown)
+        newest = f"SELECT {', '.join(periods)}, max(version) AS version FROM parquet.`{shown}` GROUP BY ALL"
+        same = " AND ".join(f"d.{p} <=> m.{p}" for p in periods)
+        source = f"parquet.`{versions}` d JOIN ({newest}) m ON d.version = m.version AND {same}"
+        if spark.read.parquet(shown).isEmpty():  # no version has any rows, nor files
+            columns, source = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema), "range(0)"
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {'/*+ BROADCAST(m) */ ' if periods else ''}{columns} FROM {source}")
+    return spark.table(table)
+
+
+def replace_table(df: DataFrame, folder: str, table: str, *periods: str) -> DataFrame:
+    """Write ``df`` to ``folder`` and show it under the catalog name ``table`` in place of any earlier version."""
+    return publish(df.sparkSession, add_version(df, folder, *periods), df.schema, table, *periods)
 
 
 def output_path(spark: SparkSession, job: str, output: str | None = None) -> str:

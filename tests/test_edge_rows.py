@@ -175,3 +175,10 @@ def test_empty_claims(spark, t):
     assert warranty.claim_status_share(spark, empty).first().percentage is None
     assert warranty.claims_by_status(spark, empty).count() == 0
     assert warranty.claims_within_days(spark, empty).first().warranty_claims == 0
+
+
+def test_lifecycle_edges(spark, t):
+    found = products.product_lifecycle_units(spark, t, edges=(1, 6)).where("product_name = 'Alpha'")
+    assert rows(found, "launch_sale_interval", "total_sales") == [("1-6 months", 1), ("6+ months", 6)]
+    with pytest.raises(ValueError):
+        products.product_lifecycle_units(spark, t, edges=(6, 6))
