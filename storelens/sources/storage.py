@@ -19,8 +19,10 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_version(folder: str) -> str:
-    """A new folder ``version=<time>`` under ``folder``; the greatest is the newest."""
-    return f"{folder}/version={time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    """A new folder ``version_=<time>`` under ``folder``; the greatest is the newest."""
+    return f"{folder}/version_={time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def add_version(df: DataFrame, folder: str, *periods: str) -> str:
@@ -79,20 +81,34 @@ def publish(spark: SparkSession, path: str, schema: T.StructType, table: str, *p
     columns = ", ".join(f"CAST(d.`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
     source = f"parquet.`{path}` d"
     if periods:
-        versions, version = path.rsplit("/version=", 1)
+        versions, version = path.rsplit("/version_=", 1)
         shown = f"{versions[:-len('_versions')]}_published"
         # One row per calendar period and version.
         now = spark.read.schema(schema).parquet(path).select(*periods).distinct().withColumn("version", F.lit(version))
         now.coalesce(1).write.mode("append").parquet(shown)
         newest = f"SELECT {', '.join(periods)}, max(version) AS version FROM parquet.`{shown}` GROUP BY ALL"
         same = " AND ".join(f"d.{p} <=> m.{p}" for p in periods)
-        source = f"parquet.`{versions}` d JOIN ({newest}) m ON d.version = m.version AND {same}"
+        source = f"parquet.`{versions}` d JOIN ({newest}) m ON d.version_ = m.version AND {same}"
         if spark.read.parquet(shown).isEmpty():  # no version has any rows, nor files
             columns, source = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema), "range(0)"
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {'/*+ BROADCAST(m) */ ' if periods else ''}{columns} FROM {source}")
     return spark.table(table)
 
 
+def read_published(spark: SparkSession, folder: str, schema: T.StructType, *periods: str) -> DataFrame:
+    """The rows that the table in ``folder`` shows for each of its periods; none before its first version."""
+    try:
+        shown = spark.read.parquet(f"{folder}/_published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    newest = shown.groupBy(*(F.col(p).alias(f"_{p}") for p in periods)).agg(F.max("version").alias("_version"))
+    same = reduce(Column.__and__, (F.col(p).eqNullSafe(F.col(f"_{p}")) for p in periods))
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("version_", T.StringType())])).parquet(f"{folder}/_versions")
+    return stored.join(F.broadcast(newest), same & (F.col("version_") == F.col("_version"))).select(*schema.fieldNames())
+
+
 def replace_table(df: DataFrame, folder: str, table: str, *periods: str) -> DataFrame:
     """Write ``df`` to ``folder`` and show it under the catalog name ``table`` in place of any earlier version."""
     return publish(df.sparkSession, add_version(df, folder, *periods), df.schema, table, *periods)
