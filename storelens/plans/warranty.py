@@ -118,12 +118,13 @@ def _dated_pairs(t: RetailTables, claims: DataFrame | None = None) -> DataFrame:
     distinct date pair and ``pairs`` carries the product of the counts.
     """
     claims = t.warranty_claims if claims is None else claims
-    # Dealt by sale_id once, which serves the counts and the join.
-    per_claim_day = (claims.select("sale_id", "claim_date")
-                     .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()).repartition("sale_id")
+    # Dealt by sale_id once, which serves the counts and the join, unless stored that way.
+    dealt = (lambda df: df) if t.bucketed else (lambda df: df.repartition("sale_id"))
+    per_claim_day = (dealt(claims.select("sale_id", "claim_date")
+                           .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()))
                      .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
-    per_sale_day = (t.sale_records.select("sale_id", "sale_date")
-                    .where(F.col("sale_date").isNotNull()).repartition("sale_id")
+    per_sale_day = (dealt(t.sale_records.select("sale_id", "sale_date")
+                          .where(F.col("sale_date").isNotNull()))
                     .groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("ns")))
     return (per_claim_day.join(per_sale_day, "sale_id")
             .select("claim_date", "sale_date", (F.col("nc") * F.col("ns")).alias("pairs")))

@@ -117,6 +117,8 @@ class RetailTables:
     database: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
+    #: Whether both facts lie in the same buckets of ``sale_id``, so that they join as they are stored.
+    bucketed: bool = False
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
