@@ -4,7 +4,8 @@ The model counts which byte follows each context of up to four bytes in the
 training texts, and keeps every context.  A byte is predicted from the longest known context; if it
 never followed there, the model escapes to the next shorter context.  Each
 different byte seen gives half a count to the escape, and bytes that the longer
-context had already offered are left out below it.
+context had already offered are left out below it.  Before every byte, and after
+the last, the text may end; the share of places where training texts do is its chance.
 
 A byte and its context are a run.  Each task has the probabilities of the
 commonest runs; those of all others are joined in Spark.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storelens.sources.storage import ensure_checkpoint_dir
 
-from .corpus import fold, lower_ascii, read_documents, text_slices, word_hashes, word_spans
+from .corpus import fold, lower_ascii, read_documents, text_slices, whole_word_hashes, word_spans
 
 #: Bytes of context.
 ORDER = 4
@@ -63,8 +65,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the number of them before each text; ends of texts are not included."""
     data = lower_ascii(data)
-    starts, ends, before = word_spans(data, bounds)
-    return word_hashes(data, starts, ends), before
+    return whole_word_hashes(data, bounds), word_spans(data, bounds)[2]
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -248,7 +249,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """``docs`` without ``text``, with the model's ``score`` and the base line of word counts.
 
     Both learn from the rows that are not ``held_out``.  Null texts count as
-    empty: one end token and a model score of zero.
+    empty: one end token, and the model's chance that a text ends at once.
+    Columns with the names of results are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = corpus_counts(docs, ~held_out).checkpoint()
@@ -261,9 +263,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     common, n, logs = _columns(_commonest(runs.where("n > 0"), "n", COMMON_RUNS).select("key", "n", "score"))
     rising = np.argsort(n)
     score = _scorer(common[rising], logs[rising], keys[order], often[order])
-    others = [c for c in docs.columns if c != "text"]
+    end = words.where(F.col("key") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1
+    places = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + end + 1
+    ended, goes_on = log10(end / places), log10(1 - end / places)
+    results = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    others = [c for c in docs.columns if c != "text" and c not in results]
     scored = (docs.withColumn("held_out", held_out).withColumn("_row", F.monotonically_increasing_id())
-              .select("_row", F.struct("held_out", *(c for c in others if c != "held_out")).alias("_doc"), score("text").alias("_s")).checkpoint())
+              .select("_row", F.struct("held_out", *others).alias("_doc"), score("text").alias("_s"),
+                      (F.coalesce(F.octet_length("text"), F.lit(0)) * goes_on + ended).alias("_length")).checkpoint())
     rare_words = (scored.select("_row", F.explode("_s.rare").alias("key")).join(words.select("key", "n"), "key", "left")
                   .select("_row", F.log10(F.coalesce("n", F.lit(0)) + 0.1).alias("base"), F.col("n").isNotNull().cast("long").alias("found"), F.lit(0.0).alias("score")))
     rare_runs = (scored.select("_row", F.explode("_s.rare_runs").alias("key")).join(runs.select("key", "score"), "key")
@@ -273,7 +280,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     share = F.log10(F.lit(total.n + 0.1 * (total.kinds + 1)))
     return scored.join(rare, "_row", "left").select(
         "_doc.*", "_s.n_tokens", (F.col("_s.known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(total.n).cast("long").alias("train_tokens"),
-        (F.col("_s.common") + F.coalesce("sum", F.lit(0.0)) - F.col("_s.n_tokens") * share).alias("base_score"), (F.col("_s.score") + F.coalesce("run_sum", F.lit(0.0))).alias("score"))
+        (F.col("_s.common") + F.coalesce("sum", F.lit(0.0)) - F.col("_s.n_tokens") * share).alias("base_score"), (F.col("_s.score") + F.col("_length") + F.coalesce("run_sum", F.lit(0.0))).alias("score"))
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str, folds: int = 10, held: int = 0) -> DataFrame:

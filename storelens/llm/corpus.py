@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select(*columns or ("doc_id", "text"))
 
 
+def other_columns_aside(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give ``operator`` only ``doc_id``, ``text`` and one column with all others, so that no name of its own can clash.
+
+    The others come back unchanged, but for those that share the name of a result.
+    """
+    @wraps(operator)
+    def with_others(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        own, others = ("doc_id", "text"), [c for c in docs.columns if c not in ("doc_id", "text")]
+        found = operator(docs.select(*own, F.struct(*others).alias("_others")) if others else docs, *args, **kwargs)
+        new = [c for c in found.columns if c not in (*own, "_others")]
+        return found.select(*(c if c in own else F.col("_others").getField(c).alias(c) for c in docs.columns if c not in new), *new)
+
+    return with_others
+
+
 def fold(name: str, parts: int) -> Column:
     """Remainder of the CRC-32 of a column, written as text, by ``parts``; a null id is in fold 0."""
     return F.coalesce(F.crc32(F.col(name).cast("string").cast("binary")) % parts, F.lit(0))
@@ -110,6 +127,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
 
 
+def whole_word_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keyed 64-bit hash of every word of each text, in order.
+
+    Regular strings can be made to share a polynomial hash; here no two words do but by chance.
+    """
+    words = [w for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) for w in data[a:b].tobytes().split()]
+    return hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes, runs over a text's end included."""
     at = np.arange(max(0, len(words) - size + 1))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .corpus import read_documents
+from .corpus import other_columns_aside, read_documents
 
 #: Chunks end at the first sentence or line end past 512 characters, at 4,096 at the latest.
 CHUNK = r"(?s).{512,4096}?(?:[.!?。]\s|\n|\z)|.{1,4096}"
@@ -34,6 +34,7 @@ def tells_chunks_apart(docs: DataFrame, identifier: Callable[[Column], Column])
     return distinct.groupBy("id").count().where("count > 1").isEmpty()
 
 
+@other_columns_aside
 def mark_exact_copies(docs: DataFrame, identifiers: Sequence[Callable[[Column], Column]] = IDENTIFIERS) -> DataFrame:
     """Every row of ``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -45,7 +46,7 @@ def mark_exact_copies(docs: DataFrame, identifiers: Sequence[Callable[[Column],
     """
     whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
     identifier = next((f for f in identifiers[:-1] if tells_chunks_apart(whole, f)), identifiers[-1])
-    listed = (docs.drop("keep_id", "group_size", "kept")
+    listed = (docs
               .withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
               .withColumn("_recipe", F.transform(_chunks(F.coalesce("text", F.lit(""))), lambda chunk: identifier(chunk))))
     groups = (listed.groupBy("_recipe")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storelens.sources.storage import ensure_checkpoint_dir
 
-from .corpus import read_documents, span_hashes, text_slices
+from .corpus import other_columns_aside, read_documents, span_hashes, text_slices
 
 LENGTH = 400
 ANCHOR_BYTES = 32
@@ -217,6 +217,7 @@ def _remover():
     return remove
 
 
+@other_columns_aside
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``n_bytes``, ``removed`` and ``kept``, which replace columns of those names.
 
@@ -237,10 +238,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = (spots.repartition(F.coalesce("anchor", "doc")).sortWithinPartitions("anchor").mapInArrow(_sort(length), _SPANS)
              .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     # Joined to the texts alone, as above, so that one shuffle of them serves both joins.
-    others = [c for c in docs.columns if c not in ("n_bytes", "removed", "kept")]
-    rest = keyed.select("_doc", *(c for c in others if c != "text"))
+    rest = keyed.drop("text")
     return (keyed.select("_doc", "text").join(spans, "_doc", "left").join(rest, "_doc")
-            .withColumn("_found", _remover()("text", "_spans")).select(*others, "_found.*"))
+            .withColumn("_found", _remover()("text", "_spans")).select(*docs.columns, "_found.*"))
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import mixed, read_documents, text_slices, window_hashes, word_hashes, word_spans
+from .corpus import mixed, other_columns_aside, read_documents, text_slices, whole_word_hashes, window_hashes, word_spans
 
 WINDOW_WORDS = 20
 #: Text bytes for each range of hashes that is compared at once.
@@ -45,7 +45,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _windows(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word starts and ends, words before each text, and the places and hashes of all windows."""
     starts, ends, before = word_spans(data, bounds)
-    hashes = window_hashes(word_hashes(data, starts, ends), size)
+    hashes = window_hashes(whole_word_hashes(data, bounds), size)
     last = np.repeat(before[1:], np.diff(before))[:len(hashes)]
     places = np.flatnonzero(np.arange(len(hashes)) + size <= last)
     return starts, ends, before, places, hashes[places]
@@ -63,17 +63,16 @@ def _first_of_each(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
 _ROWS = "part int, settled boolean, docs binary, counts binary, hashes binary"
 
 
-def _rows(part: np.ndarray, parts: int, docs: np.ndarray, hashes: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
-    """One packed row for each part: its documents, how many hashes each has, and these."""
+def _rows(part: np.ndarray, docs: np.ndarray, hashes: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    """One packed row for each part that occurs: its documents, how many hashes each has, and these."""
     order = np.lexsort((docs, part))
-    docs, hashes = docs[order], hashes[order]
-    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+    part, docs, hashes = part[order], docs[order], hashes[order]
+    numbers, cuts = np.unique(part, return_index=True)
     rows = []
-    for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        if a < b:
-            own, counts = np.unique(docs[a:b], return_counts=True)
-            rows.append((number, settled, np.diff(own, prepend=0).tobytes(), counts.astype("<u4").tobytes(), _packed(hashes[a:b])))
-        if rows and (len(rows) == 50 or number == parts - 1):
+    for number, a, b in zip(numbers.tolist(), cuts.tolist(), np.append(cuts, len(part))[1:].tolist(), strict=True):
+        own, counts = np.unique(docs[a:b], return_counts=True)
+        rows.append((number, settled, np.diff(own, prepend=0).tobytes(), counts.astype("<u4").tobytes(), _packed(hashes[a:b])))
+        if len(rows) == 50 or b == len(part):
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 3), strict=True)],
                                              ["part", "settled", "docs", "counts", "hashes"])
             rows = []
@@ -104,10 +103,10 @@ def _gather(ranges: int, size: int):
         hashes, docs = np.concatenate(hashes), np.concatenate(docs)
         order, new, later = _first_of_each(hashes, docs)
         hashes, docs = hashes[order], docs[order]
-        yield from _rows(_block(docs[later], ranges), ranges, docs[later], hashes[later], True)
+        yield from _rows(_block(docs[later], ranges), docs[later], hashes[later], True)
         hashes, docs = hashes[new], docs[new]
         part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        yield from _rows(part, ranges, docs, hashes, False)
+        yield from _rows(part, docs, hashes, False)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, docs, held = [], [], 0
@@ -136,7 +135,7 @@ def _compare(blocks: int):
             else:
                 order, _, later = _first_of_each(hashes, docs)
                 order = order[later]
-            yield from _rows(_block(docs[order], blocks), blocks, docs[order], hashes[order], True)
+            yield from _rows(_block(docs[order], blocks), docs[order], hashes[order], True)
 
     return compare
 
@@ -183,6 +182,7 @@ def _remover(size: int):
     return remove
 
 
+@other_columns_aside
 def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``n_words``, ``removed`` and ``kept_text``, which replace columns of those names.
 
@@ -200,8 +200,7 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFr
     # Both kinds of rows take the same way; settled ones need no comparing.
     compared = found.repartition("settled", "part").sortWithinPartitions("settled", "part").mapInArrow(_compare(parts), _ROWS)
     earlier = (compared.repartition("part").sortWithinPartitions("part").mapInArrow(_by_document, "_doc long, _earlier binary"))
-    others = [c for c in docs.columns if c not in ("n_words", "removed", "kept_text")]
-    return (keyed.join(earlier, "_doc", "left").withColumn("_found", _remover(size)("text", "_earlier")).select(*others, "_found.*"))
+    return (keyed.join(earlier, "_doc", "left").withColumn("_found", _remover(size)("text", "_earlier")).select(*docs.columns, "_found.*"))
 
 
 def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

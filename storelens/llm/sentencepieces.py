@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_documents
+from .corpus import other_columns_aside, read_documents
 
 BLANK = "▁"
 #: Words whose ids a task remembers.
@@ -198,6 +198,7 @@ def _digest(codec: PieceCodec, text: str, ids: np.ndarray) -> dict[str, object]:
             "decoded_sha256": sha(codec.processor.decode(ids)), "covered_bytes": int(ends[-1]) if len(ends) else 0}
 
 
+@other_columns_aside
 def digest_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with counts and digests of what :func:`encode_pieces` gives, without moving ids out of the tasks.
 

@@ -133,11 +133,17 @@ def _train(ratios: np.ndarray):
 
 
 def train_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """A model from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count."""
+    """A model from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count.
+
+    Without labelled rows every text scores 0.5; with labels of one class,
+    every text scores nearer to that class.
+    """
     labelled = labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
     ratios = count_ratios(labelled.select("text", "label"))
     features = training_sample(labelled, rows).select("doc_id", "label", _features("text").alias("features"))
     found = one_after_another(features).mapInArrow(_train(ratios), "weights binary, slope double, middle double").first()
+    if found is None:
+        return Model(np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(1 << FEATURE_BITS, np.float32), 0.0, 0.0)
     return Model(np.frombuffer(found.weights, np.float32), (ratios ** 2).astype(np.float32), found.slope, found.middle)
 
 

@@ -89,10 +89,16 @@ def _features(texts: pa.Array) -> pa.Array:
 
 
 def train_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Weights by feature and the constant, from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count."""
+    """Weights by feature and the constant, from ``doc_id``, ``text`` and a 0/1 ``label``; rows with a null label don't count.
+
+    Without labelled rows every text scores 0.5; with labels of one class,
+    every text scores near that class.
+    """
     sample = training_sample(labelled.where("label is not null"), rows)
     features = sample.select("doc_id", F.col("label").cast("double").alias("label"), _features("text").alias("features"))
     found = one_after_another(features).mapInArrow(_train, "feature long, weight double").toPandas()
+    if found.empty:
+        return np.zeros(1 << FEATURE_BITS, np.float32), 0.0
     known = found[found.feature >= 0]
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[known.feature] = known.weight

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storelens.llm import benchmark_leaks, byte_model, exact_copies, near_copies, repeated_bytes, repeated_windows, text_quality, token_blocks, toxicity
-from storelens.llm.sentencepieces import PieceCodec, encode_pieces, piece_model
+from storelens.llm.sentencepieces import PieceCodec, digest_pieces, encode_pieces, piece_model
 
 SCHEMA = "doc_id long, text string, lang string, kept string, removed string, _doc long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,11 +228,13 @@ def test_text_scores_use_every_context(spark, monkeypatch, common):
             offered |= seen.keys()
         return share / (256 - len(offered))
 
+    places = sum(map(len, texts)) + len(texts) + 2
+    end = log10((len(texts) + 1) / places), log10(1 - (len(texts) + 1) / places)
     found = byte_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 8).collect()
     assert len(found) == len(rows)
     for r in found:
         data = b"\0" * 4 + (rows[r.doc_id][1] or "").encode()
-        assert r.score == pytest.approx(sum(log10(chance(data[k - 4:k], data[k])) for k in range(4, len(data))), rel=1e-5)
+        assert r.score == pytest.approx(sum(log10(chance(data[k - 4:k], data[k])) + end[1] for k in range(4, len(data))) + end[0], rel=1e-5)
 
 
 def test_byte_probabilities_sum_to_one():
@@ -265,3 +267,34 @@ def test_stages_keep_columns_and_rows(spark, docs, rows):
         texts = [r.text or "" for r in kept.collect()]
         assert len(texts) == len(set(texts)) and rows[7][1] in texts
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [None], [0, 0, 0], [1, 1, 1]])
+def test_scores_without_two_classes(spark, labels):
+    known = spark.createDataFrame([(n, f"some text {n}", label) for n, label in enumerate(labels)], "doc_id long, text string, label int")
+    texts = spark.createDataFrame([("some text",), (None,), ("other",)], "text string")
+    expected = {0: lambda s: s < 0.5, 1: lambda s: s > 0.5}.get(labels[0] if labels else None, lambda s: s == 0.5)
+    for score in (toxicity.toxicity_score("text", toxicity.train_toxicity(known)), text_quality.quality_score("text", text_quality.train_quality(known))):
+        assert all(expected(r.s) for r in texts.select(score.alias("s")).collect())
+
+
+def test_words_that_share_a_polynomial_hash_are_told_apart(spark):
+    pattern = ["a"]
+    for _ in range(11):  # two words of 2,048 letters whose polynomial hashes modulo 2**64 are equal for any odd base
+        pattern = pattern + ["b" if c == "a" else "a" for c in pattern]
+    one, other = "".join(pattern), "".join("b" if c == "a" else "a" for c in pattern)
+    rest = " ".join(f"w{n}" for n in range(19))
+    docs = spark.createDataFrame([(1, f"{rest} {one}"), (2, f"{rest} {other}"), (3, f"{rest} {one}")], "doc_id long, text string")
+    assert {r.doc_id: sum(x.words for x in r.removed) for r in repeated_windows.remove_repeated_windows(docs).collect()} == {1: 0, 2: 0, 3: 20}
+    known = {r.doc_id: r.n_known for r in byte_model.score_texts(docs, F.col("doc_id") == 2).collect()}
+    assert known == {1: 21, 2: 20, 3: 21}
+
+
+def test_other_columns_come_back(spark):
+    names = ["doc_id", "_doc", "_recipe", "_others", "_found", "text", "n_tokens", "score", "kept"]
+    docs = spark.createDataFrame([(1, "d", "r", "o", "f", "some text", -1, -2, "k")], names)
+    for found, new in ((repeated_windows.remove_repeated_windows(docs), set()), (exact_copies.mark_exact_copies(docs), {"kept"}),
+                       (byte_model.score_texts(docs, F.lit(False)), {"text", "n_tokens", "score"}), (digest_pieces(docs, piece_model()), {"n_tokens"})):
+        assert len(found.columns) == len(set(found.columns))
+        kept = [c for c in names if c not in new]
+        assert found.select(*kept).collect() == docs.select(*kept).collect()
