@@ -1,7 +1,8 @@
 """Keyed tables kept as a log of row versions; readers choose one version per key.
 
 A load appends, in a partition of its own number, the versions that win over
-those stored before it.  Nothing is ever rewritten or deleted, so a stop at any
+those stored before it.  After a few dozen loads their outcome is stored as a
+snapshot, so reading costs the same after a hundred loads as after one.  Nothing is ever rewritten or deleted, so a stop at any
 point leaves the earlier state readable.  Choosing is a pure function of the
 set of versions, and a load that is repeated appends the same rows again, so
 repeats, stops and any split into loads give the same table.
@@ -12,7 +13,7 @@ load appends equal rows under its number, which count once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -21,19 +22,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.keyed import first_arrival, latest_per_key
+from storelens.sources.storage import new_version
 
 BATCH = "batch_id"
+#: Batches that readers of a log combine at most, besides a snapshot of those before.
+BATCHES_READ = 20
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a log with their ``batch_id``, under a declared schema; none when it does not exist yet."""
-    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+def _parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Rows stored at ``path``; None if nothing is."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The last batch that the newest snapshot of a log covers, and where it is."""
+    known = _parquet(spark, f"{path}/_snapshots", T.StructType().add("through", "long").add("folder", "string"))
+    row = known.orderBy(F.desc("through"), F.desc("folder")).first() if known is not None else None
+    return (row.through, row.folder) if row else None
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a log with their ``batch_id``, under a declared schema; none when it does not exist yet.
+
+    Rows that a snapshot covers come from it, under its last batch.
+    """
+    whole = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    rows, snapshot = _parquet(spark, path, whole), _snapshot(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], whole)
+    if snapshot is None:
+        return rows
+    through, folder = snapshot
+    return rows.where(F.col(BATCH) > through).unionByName(spark.read.schema(schema).parquet(folder).withColumn(BATCH, F.lit(through).cast("long")))
+
+
+def compact_log(spark: SparkSession, path: str, batch_id: int, current: Callable[[], DataFrame]) -> None:
+    """Before batch ``batch_id``, store what earlier batches amount to, if more than ``BATCHES_READ`` have come since last time.
+
+    Readers then read this snapshot and the batches after it.  A snapshot counts
+    once it is complete, and earlier files stay until their owner deletes them.
+    """
+    snapshot = _snapshot(spark, path)
+    if batch_id - 1 - (snapshot[0] if snapshot else 0) > BATCHES_READ:
+        folder = new_version(f"{path}/_compacted")
+        current().write.parquet(folder)
+        spark.createDataFrame([(batch_id - 1, folder)], "through long, folder string").write.mode("append").parquet(f"{path}/_snapshots")
 
 
 def append_log(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -44,7 +82,7 @@ class VersionedTable:
     """A table with one current row per ``key``: the ``latest`` or the ``first`` loaded, ties by ``ties``, NULL last."""
 
     def __init__(self, path: str, schema: T.StructType, key: str, ties: Sequence[str], keep: str = "latest") -> None:
-        self.path, self.schema, self.key = path, schema, key
+        self.path, self.schema, self.key, self.ties = path, schema, key, ties
         self.choose = partial({"latest": latest_per_key, "first": first_arrival}[keep],
                               keys=key, time_column="loaded_at", ties=ties)
 
@@ -63,15 +101,26 @@ class VersionedTable:
         most files where keys grow with time.
         """
         spark, columns = load.sparkSession, self.schema.fieldNames()
+        compact_log(spark, self.path, batch_id, lambda: self.rows(spark))
         new = self.choose(load.where(F.col(self.key).isNotNull()).select(*columns))
-        low, high = new.agg(F.min(self.key), F.max(self.key)).first()
+        log = _parquet(spark, self.path, self.schema)
+        if log is None:  # the first load of all
+            append_log(new, self.path, batch_id)
+            return spark.createDataFrame([], self.schema), self._batch(spark, batch_id)
+        low, high = load.agg(F.min(self.key), F.max(self.key)).first()
         stored = (read_log(spark, self.path, self.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
                   .where(F.col(self.key).between(low, high)))
         before = self.choose(stored.join(new.select(self.key), self.key, "left_semi").select(*columns))
-        append_log(self.choose(before.unionByName(new)).exceptAll(before), self.path, batch_id)
-        after = self.choose(read_log(spark, self.path, self.schema).where(F.col(BATCH) == batch_id).drop(BATCH))
+        # Of equal versions the stored one wins, so that it is not appended again.
+        both = before.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        append_log(self.choose(both, ties=[*self.ties, "_new"]).where("_new").drop("_new"), self.path, batch_id)
+        after = self._batch(spark, batch_id)
         return before.join(after.select(self.key), self.key, "left_semi"), after
 
+    def _batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What one batch appended; a replay may have appended equal rows again."""
+        return self.choose(read_log(spark, self.path, self.schema).where(F.col(BATCH) == batch_id).drop(BATCH))
+
 
 def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
                ties: Sequence[str], keep: str = "latest") -> DataFrame:
@@ -84,6 +133,8 @@ def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
 def add_totals(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str],
                values: Sequence[str], batch_id: int) -> None:
     """Append to the totals at ``path`` what rows ``after`` add and rows ``before`` take away, per key."""
+    schema = T.StructType([before.schema[c] for c in keys])
+    compact_log(before.sparkSession, path, batch_id, lambda: read_totals(before.sparkSession, path, schema, values))
     taken = before.select(*keys, *[(-F.col(v)).alias(v) for v in values])
     changes = (after.select(*keys, *values).unionByName(taken).groupBy(*keys)
                .agg(*[F.sum(v).cast("bigint").alias(v) for v in values]))

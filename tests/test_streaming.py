@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from storelens.operators import merge
 from storelens.operators.merge import VersionedTable
 from storelens.sources import SCHEMAS, TABLE_NAMES, table_path
 from storelens.sources.tables import SchemaMismatch, read_table
@@ -150,3 +153,24 @@ def test_replaced_file_without_a_column_is_refused(spark, scratch_dir):
     pq.write_table(pq.read_table(path).drop_columns(["country"]), path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch_dir, "stores")
+
+
+def test_many_small_loads_are_read_from_a_snapshot(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(merge, "BATCHES_READ", 3)
+    keys = T.StructType().add("store_id", "long")
+    table = VersionedTable(f"{scratch_dir}/sales", SCHEMAS["sale_records"], "sale_id", jobs.SALE_TIES, "latest")
+    rows = []
+    for batch in range(1, 12):
+        load = [_sale(n % 7, "2024-01-01", store=n % 2, quantity=n, loaded=f"2024-01-{1 + n * 5 % 17:02d}") for n in range(batch, batch + 3)]
+        rows += load
+        before, after = table.merge(spark.createDataFrame(load, SCHEMAS["sale_records"]), batch)
+        merge.add_totals(before, after, f"{scratch_dir}/units", ["store_id"], ["quantity"], batch)
+    best = {}
+    for row in sorted(rows, key=lambda r: (r[5], [-x if isinstance(x, int) else 0 for x in r[2:5]])):
+        best[row[0]] = row
+    assert sorted(map(tuple, table.rows(spark).collect())) == sorted(best.values())
+    units = {r.store_id: r.quantity for r in merge.read_totals(spark, f"{scratch_dir}/units", keys, ["quantity"]).collect()}
+    assert units == {s: sum(r[4] for r in best.values() if r[2] == s) for s in (0, 1)}
+    files = table.rows(spark).inputFiles()
+    assert len({f.split("batch_id=")[1].split("/")[0] for f in merge.read_log(spark, table.path, table.schema).where("batch_id > 8").select(F.input_file_name()).distinct()
+                .toPandas().iloc[:, 0] if "batch_id=" in f}) <= 4 and any("_compacted" in f for f in files)
