@@ -7,7 +7,6 @@ from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,6 +131,7 @@ def whole_word_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     Regular strings can be made to share a polynomial hash; here no two words do but by chance.
     """
+    from pandas.util import hash_array  # here, so that tasks without words don't load pandas
     words = [w for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) for w in data[a:b].tobytes().split()]
     return hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
 
