@@ -126,8 +126,10 @@ def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
                ties: Sequence[str], keep: str = "latest") -> DataFrame:
     """Merge ``load`` into the versioned table at ``target`` and return its current rows."""
     table = VersionedTable(target, load.schema, key, ties, keep)
-    table.merge(load, table.next_batch(spark))
-    return table.rows(spark)
+    batch_id = table.next_batch(spark)
+    table.merge(load, batch_id)
+    # The first load alone has one row per key as it is stored.
+    return table.rows(spark) if batch_id > 1 else read_log(spark, target, load.schema).drop(BATCH)
 
 
 def add_totals(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str],
