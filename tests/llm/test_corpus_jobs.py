@@ -298,3 +298,54 @@ def test_other_columns_come_back(spark):
         assert len(found.columns) == len(set(found.columns))
         kept = [c for c in names if c not in new]
         assert found.select(*kept).collect() == docs.select(*kept).collect()
+
+
+def test_altered_items_are_found_as_by_brute_force(spark):
+    draw = random.Random(11)
+    vocabulary = [f"w{n}" for n in range(300)]
+    start = "which of the following answers is right".split()  # runs that many items share
+    items = [(n, start * (n % 2) + draw.choices(vocabulary, k=draw.choice([1, 3, 5, 12, 30, 60]))) for n in range(60)]
+    docs = []
+    for n, words in items:
+        for changes in range(4):
+            words = list(words)
+            if changes:
+                words[draw.randrange(len(words))] = draw.choice(vocabulary)
+            docs.append((len(docs), draw.choices(vocabulary, k=draw.choice([0, 20])) + words + draw.choices(vocabulary, k=draw.choice([0, 20]))))
+
+    def shingles(words, size):
+        return Counter(tuple(words[k:k + size]) for k in range(len(words) - size + 1))
+
+    def similar(words, item):
+        size, length = min(5, len(item)), min(len(item), len(words))
+        own = shingles(item, size)
+        return any((own & window).total() >= 0.8 * (own | window).total() > 0
+                   for k in range(len(words) - length + 1) for window in [shingles(words[k:k + length], size)])
+
+    expected = {(d, i) for d, words in docs for i, item in items if similar(words, item)}
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    found = benchmark_leaks.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).select("doc_id", F.inline("leaks")).collect()
+    found = {(r.doc_id, r.item_id) for r in found}
+    assert found <= expected and len(found) >= 0.95 * len(expected) and len(expected) > 100
+
+
+def test_possible_items_join_by_shuffle_too(spark, docs, rows, monkeypatch):
+    items = spark.createDataFrame([(None, rows[5][1]), (None, rows[5][1]), (7, "")], "item_id long, text string")
+    for most in (benchmark_leaks.BROADCAST_BYTES, -1):
+        monkeypatch.setattr(benchmark_leaks, "BROADCAST_BYTES", most)
+        found = benchmark_leaks.find_leaks(docs, items).collect()
+        assert Counter((r.doc_id, r.text) for r in found) == Counter(rows)
+        assert [(r.doc_id, [x.item_id for x in r.leaks]) for r in found if r.leaks] == [(5, [None])]
+    assert benchmark_leaks.find_leaks(docs, items.limit(0)).where("leaks = array()").count() == len(rows)
+
+
+def test_fingerprints(docs, rows):
+    from xxhash import xxh64_intdigest
+    expected = Counter()
+    for i, t in rows:
+        words = WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))
+        runs = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(run.encode(), 42) for run in runs]
+        expected[i, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))] += 1
+    found = docs.select("doc_id", near_copies.fingerprint("text").alias("p")).collect()
+    assert Counter((r.doc_id, r.p % (1 << 64)) for r in found) == expected
