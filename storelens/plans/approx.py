@@ -10,6 +10,7 @@ row per product per task.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from storelens.operators import dimension, dimension_survivors
 from storelens.sources import RetailTables, retail_tables
+from storelens.sources.storage import output_path
 
 # Relative standard deviation of the distinct-count sketch; 5% relative
 # error is then five standard deviations away.
 DISTINCT_RSD = 0.01
+# Stored sketches have 2**13 registers, for a relative standard deviation of about 1%.
+SKETCH_BITS = 13
 # Percentile sketch accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 1000
 
@@ -35,6 +39,33 @@ def approx_distinct_products_by_month(spark: SparkSession,
             .agg(F.approx_count_distinct("product_id", DISTINCT_RSD).alias("distinct_products")))
 
 
+def write_product_sketches(spark: SparkSession, source: "str | RetailTables", output: str | None = None) -> DataFrame:
+    """Store one sketch of the product ids sold per day; return ``sale_date`` and ``sketch``.
+
+    Sketches of a few KB merge, so the distinct products of any set of days
+    follow from them without reading sales again.
+    """
+    t = retail_tables(spark, source)
+    path = output_path(spark, "product_sketches", output)
+    (t.sale_records.where("sale_date IS NOT NULL AND product_id IS NOT NULL").groupBy("sale_date")
+     .agg(F.hll_sketch_agg("product_id", SKETCH_BITS).alias("sketch")).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def distinct_products_between(sketches: DataFrame, first: dt.date, last: dt.date) -> int:
+    """Estimated distinct products sold from ``first`` to ``last``, both included."""
+    days = sketches.where(F.col("sale_date").between(first, last))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0] or 0
+
+
+def rolling_distinct_products(spark: SparkSession, source: "str | RetailTables", days: int = 30, output: str | None = None) -> DataFrame:
+    """Estimated distinct products sold in the ``days`` days up to each day of sales, from stored sketches."""
+    sketches = write_product_sketches(spark, source, output)
+    later = sketches.select(F.explode(F.sequence("sale_date", F.date_add("sale_date", days - 1))).alias("sale_date"), "sketch")
+    return (later.join(sketches.select("sale_date"), "sale_date").groupBy("sale_date")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_products")))
+
+
 def approx_top_products_by_units(spark: SparkSession, source: "str | RetailTables",
                                  share: float = 0.001) -> DataFrame:
     """Products selling at least ``share`` of all units, with their units.

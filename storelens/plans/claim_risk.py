@@ -7,12 +7,13 @@ a popular product moves as a few rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import round_half_away
-from storelens.operators import latest_per_key
+from storelens.operators import dimension, dimension_survivors, latest_per_key
 from storelens.sources import RetailTables, retail_tables
 
 from .current import CLAIM_TIES, CURRENT_ROWS, current_claims, current_products, current_sales
@@ -202,21 +203,25 @@ FROM o GROUP BY m
 """
 
 
-def price_claim_correlation_of_sold(spark: SparkSession, source: "str | RetailTables", as_of: dt.datetime | None = DEFAULT_AS_OF,
-                                    lookback_years: int = 5, low: float = 500, high: float = 1000) -> DataFrame:
-    """Correlation of price and number of claims over all products sold lately, per price range and overall.
-
-    Products without claims count as points with 0 claims.
-    """
-    t = retail_tables(spark, source)
+def _sold_products(t: RetailTables, as_of: dt.datetime | None, lookback_years: int, low: float, high: float) -> DataFrame:
+    """Price ``x`` and number of claims ``y`` of products sold lately, once for their price range and once for all."""
     sold = (t.sale_records.where(F.col("sale_date") >= F.lit(_first_claim_day(as_of, lookback_years)))
             .where("product_id IS NOT NULL").select("sale_id", "product_id").distinct())
     claims = t.warranty_claims.where("sale_id IS NOT NULL").select("sale_id", "claim_id").distinct()
     per_product = sold.join(claims, "sale_id", "left").groupBy("product_id").agg(F.count_distinct("claim_id").alias("y"))
     price_range = (F.when(F.col("price") < low, "LOW RANGE PRODUCT").when(F.col("price") <= high, "MID RANGE PRODUCT")
                    .otherwise("HIGH RANGE PRODUCT"))
-    points = (per_product.join(current_products(t, "price"), "product_id").where("price IS NOT NULL")
-              .select(F.explode(F.array(price_range, F.lit("ALL"))).alias("product_range"), F.col("price").cast("double").alias("x"), "y"))
+    return (per_product.join(current_products(t, "price"), "product_id").where("price IS NOT NULL")
+            .select("product_id", F.explode(F.array(price_range, F.lit("ALL"))).alias("product_range"), F.col("price").cast("double").alias("x"), "y"))
+
+
+def price_claim_correlation_of_sold(spark: SparkSession, source: "str | RetailTables", as_of: dt.datetime | None = DEFAULT_AS_OF,
+                                    lookback_years: int = 5, low: float = 500, high: float = 1000) -> DataFrame:
+    """Correlation of price and number of claims over all products sold lately, per price range and overall.
+
+    Products without claims count as points with 0 claims.
+    """
+    points = _sold_products(retail_tables(spark, source), as_of, lookback_years, low, high)
     varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     return points.groupBy("product_range").agg(F.count("*").alias("products"), F.sum("y").alias("claims"),
                                                F.when(varied, round_half_away(F.corr("x", F.col("y").cast("double")), 4)).alias("correlation"))
@@ -233,3 +238,76 @@ SELECT r AS product_range, count(*) AS products, CAST(sum(y) AS BIGINT) AS claim
   CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 4) END AS correlation
 FROM b GROUP BY r
 """
+
+
+#: Chance that a Poisson number of mean 1 is at most 0, 1, 2 and so on.
+_POISSON = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(12)]
+
+
+def price_claim_correlation_interval(spark: SparkSession, source: "str | RetailTables", as_of: dt.datetime | None = DEFAULT_AS_OF,
+                                     lookback_years: int = 5, low: float = 500, high: float = 1000,
+                                     samples: int = 400, level: float = 0.95) -> DataFrame:
+    """How sure the correlation of price and claims is: the range it keeps to when the catalogue is drawn anew.
+
+    Each sample counts every product a Poisson number of times, which follows
+    from its id and the sample's number, so that tasks need not agree on
+    draws and a rerun gives the same result.  Only sums per sample are
+    shuffled.  ``lower`` and ``upper`` enclose ``level`` of the samples'
+    correlations; they are NULL where no sample has two prices and two counts.
+    """
+    points = _sold_products(retail_tables(spark, source), as_of, lookback_years, low, high)
+    draw = F.shiftrightunsigned(F.xxhash64("product_id", "sample"), 11) / F.lit(float(1 << 53))
+    times = sum((F.when(draw >= chance, 1.0).otherwise(0.0) for chance in _POISSON), F.lit(0.0))
+    drawn = points.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples))))
+    # Sample 0 is the catalogue as it is.
+    w = F.when(F.col("sample") == 0, 1.0).otherwise(times)
+    total = lambda term: F.sum(F.expr(f"w * {term}"))
+    sums = (drawn.select("product_range", "sample", w.alias("w"), "x", F.col("y").cast("double").alias("y")).where("w > 0").groupBy("product_range", "sample")
+            .agg(F.sum("w").alias("n"), total("x").alias("sx"), total("y").alias("sy"), total("x * x").alias("sxx"), total("y * y").alias("syy"),
+                 total("x * y").alias("sxy"), ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied")))
+    r = F.when(F.col("varied"), F.expr("try_divide(n * sxy - sx * sy, sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)))"))
+    rest = F.when(F.col("sample") > 0, F.col("r"))
+    return (sums.withColumn("r", r).groupBy("product_range")
+            .agg(F.max(F.when(F.col("sample") == 0, F.col("n"))).cast("long").alias("products"),
+                 round_half_away(F.max(F.when(F.col("sample") == 0, F.col("r"))), 4).alias("correlation"),
+                 round_half_away(F.percentile(rest, (1 - level) / 2), 4).alias("lower"),
+                 round_half_away(F.percentile(rest, (1 + level) / 2), 4).alias("upper")))
+
+
+def paid_repair_share_ranking(spark: SparkSession, source: "str | RetailTables", status: str = "Paid Repaired") -> DataFrame:
+    """Stores by the share of paid repairs to expect of them, highest first.
+
+    A store with two claims, both paid, has a share of 1 by luck.  Here each
+    share is drawn towards that of the whole chain, the more so the fewer
+    claims the store has and the less stores differ beyond chance.  The
+    likeness of claims within a store comes from the spread of all shares by
+    the method of moments.  Current claims with a status count, once each;
+    stores without any are left out.
+    """
+    t = retail_tables(spark, source)
+    claims = (current_claims(t).where("repair_status IS NOT NULL AND sale_id IS NOT NULL").groupBy("sale_id")
+              .agg(F.count("*").alias("claims"), F.count_if(F.col("repair_status") == status).alias("paid")))
+    stores = dimension(t, "stores", dimension_survivors(t.stores, "store_id").select("store_id", "store_name"))
+    per_store = (current_sales(t).select("sale_id", "store_id").join(claims, "sale_id").groupBy("store_id")
+                 .agg(F.sum("claims").alias("claims"), F.sum("paid").alias("paid_repairs")).join(stores, "store_id"))
+    chain = per_store.agg(F.count("*").alias("k"), F.sum("claims").cast("double").alias("n"), F.sum("paid_repairs").cast("double").alias("x"),
+                          F.sum(F.expr("double(claims) * claims")).alias("nn"), F.sum(F.expr("double(paid_repairs) * paid_repairs / claims")).alias("s"))
+    spread = "(x / n * (1 - x / n))"
+    likeness = F.expr(f"try_divide(s - x * x / n - {spread} * (k - 1), {spread} * (n - nn / n - (k - 1)))")
+    chain = chain.where("k > 0").select(F.expr("x / n").alias("mean"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(likeness, F.lit(0.0)))).alias("likeness"))
+    return (per_store.crossJoin(F.broadcast(chain))  # one row
+            .select("store_id", "store_name", "claims", "paid_repairs", F.expr("double(paid_repairs) / claims").alias("paid_share"),
+                    F.expr("(likeness * paid_repairs + (1 - likeness) * mean) / (likeness * claims + 1 - likeness)").alias("expected_share"))
+            .orderBy(F.desc("expected_share"), "store_id"))
+
+
+PAID_REPAIR_SHARE_RANKING_SQL = "WITH " + CURRENT_ROWS + """,
+p AS (SELECT st.store_id, st.store_name, count(*) AS n, count(*) FILTER (WHERE cc.repair_status = 'Paid Repaired') AS x
+  FROM cc JOIN cs ON cc.sale_id = cs.sale_id JOIN st ON cs.store_id = st.store_id WHERE cc.repair_status IS NOT NULL GROUP BY ALL),
+m AS (SELECT sum(x) / sum(n) AS m, count(*) - 1 AS k FROM p),
+v AS (SELECT any_value(m) AS m, (sum(n * (x / n - m) ** 2) - any_value(m * (1 - m) * k))
+    / nullif(any_value(m * (1 - m)) * (sum(n) - sum(n * n) / sum(n) - any_value(k)), 0) AS r FROM p, m),
+c AS (SELECT m, coalesce(greatest(0, least(1, r)), 0) AS r FROM v)
+SELECT store_id, store_name, n AS claims, x AS paid_repairs, x / n AS paid_share, (r * x + (1 - r) * m) / (r * n + 1 - r) AS expected_share
+FROM p, c ORDER BY expected_share DESC, store_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -95,3 +96,19 @@ def test_days_to_claim_quantile_ranks(spark):
         assert r.pairs == len(vals)
         assert _rank_ok(vals, r.median_days, 0.5)
         assert _rank_ok(vals, r.p90_days, 0.9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_sketches_answer_any_range_of_days(spark, folder):
+    path = data_dir(folder)
+    days = defaultdict(set)
+    for day, product in duckdb_rows("SELECT DISTINCT sale_date, product_id FROM sale_records WHERE sale_date IS NOT NULL AND product_id IS NOT NULL", path):
+        days[day].add(product)
+    sold = lambda first, last: len(set().union(*(p for day, p in days.items() if first <= day <= last)))
+    got = {r.sale_date: r.distinct_products for r in approx.rolling_distinct_products(spark, path).collect()}
+    assert set(got) == set(days)
+    for day, n in got.items():
+        assert abs(n - sold(day - dt.timedelta(29), day)) <= 0.05 * n
+    sketches, low, high = approx.write_product_sketches(spark, path), min(days), max(days)
+    for first, last in ((low, high), (low, low), (high, low - dt.timedelta(1))):
+        assert abs(approx.distinct_products_between(sketches, first, last) - sold(first, last)) <= 0.05 * sold(first, last)
