@@ -349,3 +349,24 @@ def test_fingerprints(docs, rows):
         expected[i, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))] += 1
     found = docs.select("doc_id", near_copies.fingerprint("text").alias("p")).collect()
     assert Counter((r.doc_id, r.p % (1 << 64)) for r in found) == expected
+
+
+def test_all_stages_in_a_row(spark, tmp_path):
+    draw = random.Random(12)
+    text = lambda n=60: " ".join("".join(draw.choices("abcdeinorst", k=draw.randint(2, 8))) for _ in range(n))
+    item = text(30)
+    texts = {n: f"{text()} insult {text()}" if n % 4 == 0 else text() for n in range(400)}
+    toxic = {n for n in texts if n % 4 == 0}
+    long = text(3_000)
+    texts |= {1001: texts[1], 1002: long, 1003: long + " end", 1005: f"{text()} {item} {text()}", 1006: None, 1007: ""}
+    spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(n, int(n in toxic)) for n in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in found}
+    assert len(kept) == len(found)
+    assert 1 not in kept and 1001 in kept  # the later of two equal texts stays
+    assert 1002 in kept and 1003 not in kept and 1005 not in kept
+    assert len(kept & {1006, 1007}) == 1
+    clean = set(range(400)) - toxic - {1}
+    assert len(kept & toxic) <= 0.05 * len(toxic) and len(kept & clean) >= 0.95 * len(clean)
