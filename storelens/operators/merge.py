@@ -43,7 +43,11 @@ def _snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """The last batch that the newest snapshot of a log covers, and where it is."""
     known = _parquet(spark, f"{path}/_snapshots", T.StructType().add("through", "long").add("folder", "string"))
     row = known.orderBy(F.desc("through"), F.desc("folder")).first() if known is not None else None
-    return (row.through, row.folder) if row else None
+    return (row.through, row.folder if "/" in row.folder else f"{path}/{row.folder}") if row else None
+
+
+def _add_snapshot(spark: SparkSession, path: str, through: int, folder: str) -> None:
+    spark.createDataFrame([(through, folder)], "through long, folder string").write.mode("append").parquet(f"{path}/_snapshots")
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -71,7 +75,7 @@ def compact_log(spark: SparkSession, path: str, batch_id: int, current: Callable
     if batch_id - 1 - (snapshot[0] if snapshot else 0) > BATCHES_READ:
         folder = new_version(f"{path}/_compacted")
         current().write.parquet(folder)
-        spark.createDataFrame([(batch_id - 1, folder)], "through long, folder string").write.mode("append").parquet(f"{path}/_snapshots")
+        _add_snapshot(spark, path, batch_id - 1, folder)
 
 
 def append_log(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -88,7 +92,10 @@ class VersionedTable:
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self.choose(read_log(spark, self.path, self.schema).drop(BATCH))
+        log, snapshot = read_log(spark, self.path, self.schema), _snapshot(spark, self.path)
+        if snapshot and log.where(F.col(BATCH) > snapshot[0]).isEmpty():
+            return log.drop(BATCH)  # a snapshot has one row per key
+        return self.choose(log.drop(BATCH))
 
     def next_batch(self, spark: SparkSession) -> int:
         return (read_log(spark, self.path, self.schema).agg(F.max(BATCH)).first()[0] or 0) + 1
@@ -104,9 +111,14 @@ class VersionedTable:
         compact_log(spark, self.path, batch_id, lambda: self.rows(spark))
         new = self.choose(load.where(F.col(self.key).isNotNull()).select(*columns))
         log = _parquet(spark, self.path, self.schema)
-        if log is None:  # the first load of all
+        if log is None:  # the first load of all, whose rows are a snapshot as they are stored
             append_log(new, self.path, batch_id)
-            return spark.createDataFrame([], self.schema), self._batch(spark, batch_id)
+            folder = f"{BATCH}={batch_id}"
+            if _parquet(spark, f"{self.path}/{folder}", self.schema) is not None:  # no folder without rows
+                _add_snapshot(spark, self.path, batch_id, folder)
+        snapshot = _snapshot(spark, self.path)
+        if snapshot and snapshot[0] == batch_id:  # a repeat adds nothing to a load that is stored whole
+            return spark.createDataFrame([], self.schema), read_log(spark, self.path, self.schema).drop(BATCH)
         low, high = load.agg(F.min(self.key), F.max(self.key)).first()
         stored = (read_log(spark, self.path, self.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
                   .where(F.col(self.key).between(low, high)))
@@ -128,8 +140,7 @@ def merge_into(spark: SparkSession, load: DataFrame, target: str, key: str,
     table = VersionedTable(target, load.schema, key, ties, keep)
     batch_id = table.next_batch(spark)
     table.merge(load, batch_id)
-    # The first load alone has one row per key as it is stored.
-    return table.rows(spark) if batch_id > 1 else read_log(spark, target, load.schema).drop(BATCH)
+    return table.rows(spark)
 
 
 def add_totals(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str],

@@ -174,3 +174,22 @@ def test_many_small_loads_are_read_from_a_snapshot(spark, scratch_dir, monkeypat
     files = table.rows(spark).inputFiles()
     assert len({f.split("batch_id=")[1].split("/")[0] for f in merge.read_log(spark, table.path, table.schema).where("batch_id > 8").select(F.input_file_name()).distinct()
                 .toPandas().iloc[:, 0] if "batch_id=" in f}) <= 4 and any("_compacted" in f for f in files)
+
+
+def test_a_complete_first_load_is_read_as_stored(spark, scratch_dir, capsys):
+    table = VersionedTable(f"{scratch_dir}/sales", SCHEMAS["sale_records"], "sale_id", jobs.SALE_TIES, "first")
+    load = [_sale(n, "2024-01-01", store=1, quantity=1, loaded="2024-01-02") for n in (1, 2, 2, 3)]
+    for _ in range(2):  # the second time as after a stop
+        before, after = table.merge(spark.createDataFrame(load, SCHEMAS["sale_records"]), 0)
+        assert before.count() == 0 and after.count() == 3
+    assert merge.read_log(spark, table.path, table.schema).count() == 3
+    table.rows(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    table.merge(spark.createDataFrame([_sale(3, "2024-01-01", store=2, quantity=1, loaded="2024-01-01")], SCHEMAS["sale_records"]), 1)
+    assert sorted((r.sale_id, r.store_id) for r in table.rows(spark).collect()) == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_an_empty_first_load_leaves_an_empty_table(spark, scratch_dir):
+    table = VersionedTable(f"{scratch_dir}/sales", SCHEMAS["sale_records"], "sale_id", jobs.SALE_TIES, "first")
+    before, after = table.merge(spark.createDataFrame([], SCHEMAS["sale_records"]), 0)
+    assert before.count() == after.count() == table.rows(spark).count() == 0
