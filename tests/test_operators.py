@@ -132,3 +132,11 @@ def test_left_join_spreading_nulls_matches_left_join(spark, key_type):
         partners = [v for rk, v in right if k is not None and rk == k]
         expect += [(i, k, v) for v in partners] or [(i, k, None)]
     assert got == sorted(expect, key=order)
+
+
+def test_one_row_per_key_sends_each_row_once(spark, capsys):
+    df = spark.createDataFrame([(1, "b", None), (1, "b", 2), (1, None, 1), (None, None, None)], "k int, a string, n int")
+    kept = first_per_key(df, "k", ["a", "n"])
+    kept.explain()
+    assert "min_by" not in capsys.readouterr().out
+    assert {tuple(r) for r in kept.collect()} == {(1, "b", 2), (None, None, None)}
