@@ -4,6 +4,7 @@ from storelens.operators.joins import (
     BROADCAST_ROW_LIMIT,
     claims_per_sale,
     dimension,
+    hashed_claims,
     left_join_spreading_nulls,
 )
 from storelens.operators.keyed import (
@@ -18,7 +19,7 @@ from storelens.operators.tiles import equal_count_tiles
 
 __all__ = [
     "BROADCAST_ROW_LIMIT", "claims_per_sale", "dimension", "dimension_survivors",
-    "left_join_spreading_nulls",
+    "hashed_claims", "left_join_spreading_nulls",
     "first_arrival", "first_per_key", "latest_per_key", "nulls_last_order", "ranked",
     "top_rows", "equal_count_tiles",
 ]

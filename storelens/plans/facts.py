@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import rounded_ratio
 from storelens.operators import (
     claims_per_sale,
+    hashed_claims,
     dimension,
     dimension_survivors,
     first_arrival,
@@ -201,7 +202,7 @@ def store_scorecard(spark: SparkSession, source: "str | RetailTables") -> DataFr
         paid=F.count_if(F.col("repair_status") == "Paid Repaired"))
     per_sale = (t.sale_records.select("sale_id", "store_id", "product_id", "quantity")
                 .join(products, "product_id", "left")
-                .join(counts, "sale_id", "left"))
+                .join(hashed_claims(t, counts), "sale_id", "left"))
     per_store = per_sale.groupBy("store_id").agg(
         F.sum("quantity").alias("units"),
         F.sum(F.col("quantity") * F.col("price")).alias("revenue"),

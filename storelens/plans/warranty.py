@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import in_years, plain_text, round_half_away, rounded_ratio
-from storelens.operators import claims_per_sale, dimension, top_rows
+from storelens.operators import claims_per_sale, dimension, hashed_claims, top_rows
 from storelens.sources import RetailTables, retail_tables
 
 NO_CLAIM_LABEL = "No Claim Chance"
@@ -33,7 +33,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 12, 31, 12, 0, 0)
 def _claimed_store_ids(t: RetailTables) -> DataFrame:
     """Distinct store ids with at least one sale that has a claim."""
     claimed = (t.sale_records.select("store_id", "sale_id")
-               .join(t.warranty_claims.select("sale_id"), "sale_id", "left_semi"))
+               .join(hashed_claims(t, t.warranty_claims.select("sale_id")), "sale_id", "left_semi"))
     return claimed.where(F.col("store_id").isNotNull()).select("store_id").distinct()
 
 
@@ -115,18 +115,20 @@ def _dated_pairs(t: RetailTables, claims: DataFrame | None = None) -> DataFrame:
 
     Each side is first reduced to one row per (sale_id, date) with its row
     count, so a sale stored many times with many claims joins as one row per
-    distinct date pair and ``pairs`` carries the product of the counts.
+    distinct date pair and ``pairs`` carries the product of the counts.  Sales
+    without claims are dropped before that, so tasks hold only claimed ones.
     """
     claims = t.warranty_claims if claims is None else claims
     # Dealt by sale_id once, which serves the counts and the join, unless stored that way.
     dealt = (lambda df: df) if t.bucketed else (lambda df: df.repartition("sale_id"))
-    per_claim_day = (dealt(claims.select("sale_id", "claim_date")
-                           .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()))
-                     .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
+    per_claim_day = hashed_claims(t, dealt(claims.select("sale_id", "claim_date")
+                                           .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()))
+                                  .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
     per_sale_day = (dealt(t.sale_records.select("sale_id", "sale_date")
                           .where(F.col("sale_date").isNotNull()))
+                    .join(per_claim_day, "sale_id", "left_semi")
                     .groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("ns")))
-    return (per_claim_day.join(per_sale_day, "sale_id")
+    return (per_sale_day.join(per_claim_day, "sale_id")
             .select("claim_date", "sale_date", (F.col("nc") * F.col("ns")).alias("pairs")))
 
 
@@ -166,7 +168,7 @@ def claims_for_recent_launches(spark: SparkSession, source: "str | RetailTables"
     cohort = dimension(t, "products", t.products.where(in_years("launch_date", launch_years))
                        .select("product_id", "product_name"))
     sales = t.sale_records.select("sale_id", "product_id", "quantity").join(cohort, "product_id")
-    pairs = sales.join(claims_per_sale(t.warranty_claims), "sale_id", "left")
+    pairs = sales.join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left")
     return (pairs.groupBy("product_name")
             .agg(F.sum(F.coalesce("claims", F.lit(0))).alias("warranty_claims"),
                  F.sum(F.col("quantity") * _claim_weight()).alias("total_sales"))
@@ -187,7 +189,7 @@ ORDER BY p.product_name
 
 def _claims_by_category(t: RetailTables, claim_years: Sequence[int]) -> DataFrame:
     counts = claims_per_sale(t.warranty_claims.where(in_years("claim_date", claim_years)))
-    per_product = (t.sale_records.select("sale_id", "product_id").join(counts, "sale_id")
+    per_product = (t.sale_records.select("sale_id", "product_id").join(hashed_claims(t, counts), "sale_id")
                    .groupBy("product_id").agg(F.sum("claims").alias("claims")))
     products = dimension(t, "products", t.products.select("product_id", "category_id"))
     categories = dimension(t, "categories", t.categories.select("category_id", "category_name"))
@@ -244,7 +246,7 @@ def claim_rate_by_country(spark: SparkSession, source: "str | RetailTables") ->
     """
     t = retail_tables(spark, source)
     per_sale = (t.sale_records.select("sale_id", "store_id", "quantity")
-                .join(claims_per_sale(t.warranty_claims), "sale_id", "left"))
+                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
     per_store = (per_sale.groupBy("store_id")
                  .agg(F.sum(F.col("quantity") * _claim_weight()).alias("units"),
                       F.sum(F.coalesce("claims", F.lit(0))).alias("claims")))
@@ -330,7 +332,7 @@ def _first_claim_day(as_of: dt.datetime | None, lookback_years: int) -> dt.date:
 def _claims_by_price(t: RetailTables, as_of, lookback_years: int, low, high) -> DataFrame:
     first_day = _first_claim_day(as_of, lookback_years)
     counts = claims_per_sale(t.warranty_claims.where(F.col("claim_date") >= F.lit(first_day)))
-    per_product = (t.sale_records.select("sale_id", "product_id").join(counts, "sale_id")
+    per_product = (t.sale_records.select("sale_id", "product_id").join(hashed_claims(t, counts), "sale_id")
                    .groupBy("product_id").agg(F.sum("claims").alias("claims")))
     products = dimension(t, "products", t.products.where(F.col("price").isNotNull())
                          .select("product_id", "price"))
@@ -423,7 +425,7 @@ def _paid_repair_share(t: RetailTables, status: str) -> DataFrame:
         t.warranty_claims,
         with_status=F.count("repair_status"),
         paid=F.count_if(F.col("repair_status") == status))
-    per_store = (t.sale_records.select("sale_id", "store_id").join(counts, "sale_id")
+    per_store = (t.sale_records.select("sale_id", "store_id").join(hashed_claims(t, counts), "sale_id")
                  .groupBy("store_id")
                  .agg(F.sum("with_status").alias("with_status"), F.sum("paid").alias("paid")))
     stores = dimension(t, "stores", t.stores.select("store_id", "store_name"))
@@ -532,7 +534,7 @@ def claim_rate_by_category_year(spark: SparkSession,
     """Claims per 100 units per (category_id, sale year), each sale row's units once."""
     t = retail_tables(spark, source)
     per_sale = (t.sale_records.select("sale_id", "product_id", "sale_date", "quantity")
-                .join(claims_per_sale(t.warranty_claims), "sale_id", "left"))
+                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
     per_product = (per_sale
                    .groupBy("product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
                    .agg(F.sum("quantity").alias("units"),
@@ -574,7 +576,7 @@ def claim_rate_by_price_band_year(spark: SparkSession, source: "str | RetailTabl
     """
     t = retail_tables(spark, source)
     per_sale = (t.sale_records.select("sale_id", "product_id", "sale_date", "quantity")
-                .join(claims_per_sale(t.warranty_claims), "sale_id", "left"))
+                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
     per_product = (per_sale
                    .groupBy("product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
                    .agg(F.sum("quantity").alias("units"),

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from storelens.functions import plain_text, rounded_ratio, thousands
 from storelens.operators import (
+    BROADCAST_ROW_LIMIT,
+    claims_per_sale,
     equal_count_tiles,
     first_per_key,
+    hashed_claims,
     latest_per_key,
     left_join_spreading_nulls,
 )
+from storelens.sources import RetailTables
 
 
 def brute_tiles(values, tiles):
@@ -140,3 +144,16 @@ def test_one_row_per_key_sends_each_row_once(spark, capsys):
     kept.explain()
     assert "min_by" not in capsys.readouterr().out
     assert {tuple(r) for r in kept.collect()} == {(1, "b", 2), (None, None, None)}
+
+
+def test_many_claims_join_sales_without_a_sort(spark, capsys):
+    claims = spark.range(3).select(F.col("id").alias("claim_id"), F.lit(None).cast("date").alias("claim_date"), F.col("id").alias("sale_id"),
+                                   F.lit("Pending").alias("repair_status"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    t = RetailTables.from_frames(spark, warranty_claims=claims)
+    sales = spark.range(5).select(F.col("id").alias("sale_id"))
+    for count, hashed in ((BROADCAST_ROW_LIMIT, False), (BROADCAST_ROW_LIMIT + 1, True)):
+        t.counts["warranty_claims"] = count
+        joined = sales.join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left")
+        joined.explain()
+        assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed
+        assert joined.where("claims = 1").count() == 3
