@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import rounded_ratio
-from storelens.operators import dimension, dimension_survivors, left_join_spreading_nulls
+from storelens.operators import dimension, dimension_survivors, hashed_claims, left_join_spreading_nulls
 from storelens.sources import (
     KEY_COLUMNS,
     SCHEMAS,
@@ -413,6 +413,19 @@ WHERE s.sale_date IS NULL OR s.store_id IS NULL OR s.store_id NOT IN (SELECT sto
 """
 
 
+def _checked_claims(t: RetailTables) -> DataFrame:
+    """Every claim row with the first rule it fails as ``_reason``; only the claimed sales are gathered for that."""
+    claimed = hashed_claims(t, t.warranty_claims.select("sale_id").distinct())
+    known_sales = (t.sale_records.select("sale_id").join(claimed, "sale_id", "left_semi").distinct()
+                   .withColumn("_sale_known", F.lit(True)))
+    flagged = left_join_spreading_nulls(t.warranty_claims, known_sales, "sale_id")
+    reason = (F.when(F.col("claim_date").isNull(), "missing_date")
+              .when(~F.coalesce(F.col("_sale_known"), F.lit(False)), "unknown_sale")
+              .when(~F.coalesce(F.col("repair_status").isin(*VALID_STATUSES), F.lit(False)),
+                    "bad_status"))
+    return flagged.select(*t.warranty_claims.columns, reason.alias("_reason"))
+
+
 def quarantine_invalid_claims(spark: SparkSession, source: "str | RetailTables",
                               output: str | None = None) -> DataFrame:
     """Route claim rows to a clean table or a quarantine with the first rule they fail.
@@ -422,18 +435,9 @@ def quarantine_invalid_claims(spark: SparkSession, source: "str | RetailTables",
     quarantined rows.
     """
     t = retail_tables(spark, source)
-    known_sales = (t.sale_records.select("sale_id").distinct()
-                   .withColumn("_sale_known", F.lit(True)))
-    cols = t.warranty_claims.columns
-    flagged = left_join_spreading_nulls(t.warranty_claims, known_sales, "sale_id")
-    reason = (F.when(F.col("claim_date").isNull(), "missing_date")
-              .when(~F.coalesce(F.col("_sale_known"), F.lit(False)), "unknown_sale")
-              .when(~F.coalesce(F.col("repair_status").isin(*VALID_STATUSES), F.lit(False)),
-                    "bad_status"))
-    checked = flagged.select(*cols, reason.alias("_reason"))
-    return (_split_and_write(checked, F.col("_reason"), spark, "quarantine_invalid_claims",
+    return (_split_and_write(_checked_claims(t), F.col("_reason"), spark, "quarantine_invalid_claims",
                              output)
-            .select(*cols, "reason"))
+            .select(*t.warranty_claims.columns, "reason"))
 
 
 QUARANTINE_INVALID_CLAIMS_SQL = """
