@@ -243,22 +243,18 @@ def referential_integrity_report(spark: SparkSession,
     """Per foreign key: child rows, rows with a NULL key and rows whose key has no parent."""
     t = retail_tables(spark, source)
     parts = []
-    for child in dict.fromkeys(r[0] for r in REFERENCES):
-        own = [r for r in REFERENCES if r[0] == child]
-        # One pass counts the rows of every key of the table; only the counts join the parents.
-        keys = F.explode(F.array(*(F.struct(F.lit(f"{child}.{c} -> {p}.{pc}").alias("reference"), F.col(c).cast("string").alias("key"))
-                                   for _, c, p, pc in own)))
-        counts = t.table(child).select(keys.alias("k")).groupBy("k.reference", "k.key").agg(F.count(F.lit(1)).alias("rows"))
-        parents = [t.table(p).select(F.lit(f"{child}.{c} -> {p}.{pc}").alias("reference"), F.col(pc).cast("string").alias("key"), F.lit(True).alias("known"))
-                   for _, c, p, pc in own]
-        known = reduce(DataFrame.unionByName, parents).distinct()
-        orphan = F.col("key").isNotNull() & F.col("known").isNull()
-        parts.append(counts.join(known, ["reference", "key"], "left").groupBy("reference").agg(
-            F.sum("rows").alias("child_rows"), F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
-            F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_rows")))
-    references = spark.createDataFrame([(f"{c}.{cc} -> {p}.{pc}",) for c, cc, p, pc in REFERENCES], "reference string")
-    return (references.join(reduce(DataFrame.unionByName, parts), "reference", "left")
-            .na.fill(0, ["child_rows", "null_keys", "orphan_rows"]))  # tables without rows
+    for child, column, parent, parent_column in REFERENCES:
+        counts = t.table(child).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        # Of the parents, only those that occur as keys are gathered.
+        used = hashed_claims(t, counts.select("key")) if child == "warranty_claims" else counts.select("key")
+        known = (t.table(parent).select(F.col(parent_column).alias("key")).join(used, "key", "left_semi").distinct()
+                 .withColumn("known", F.lit(True)))
+        rows_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+        parts.append(counts.join(known, "key", "left").agg(
+            rows_if(F.lit(True)).alias("child_rows"), rows_if(F.col("key").isNull()).alias("null_keys"),
+            rows_if(F.col("key").isNotNull() & F.col("known").isNull()).alias("orphan_rows"))
+            .select(F.lit(f"{child}.{column} -> {parent}.{parent_column}").alias("reference"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
