@@ -117,7 +117,9 @@ class VersionedTable:
             if _parquet(spark, f"{self.path}/{folder}", self.schema) is not None:  # no folder without rows
                 _add_snapshot(spark, self.path, batch_id, folder)
         snapshot = _snapshot(spark, self.path)
-        if snapshot and snapshot[0] == batch_id:  # a repeat adds nothing to a load that is stored whole
+        if snapshot and snapshot[0] == batch_id:
+            if log is not None:  # a repeat of the first load adds only rows that are missing
+                append_log(new.join(read_log(spark, self.path, self.schema).select(self.key), self.key, "left_anti").select(*columns), self.path, batch_id)
             return spark.createDataFrame([], self.schema), read_log(spark, self.path, self.schema).drop(BATCH)
         low, high = load.agg(F.min(self.key), F.max(self.key)).first()
         stored = (read_log(spark, self.path, self.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
