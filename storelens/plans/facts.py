@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import rounded_ratio
 from storelens.operators import (
     claims_per_sale,
+    dealt_by_sale,
     hashed_claims,
     dimension,
     dimension_survivors,
@@ -197,11 +198,11 @@ def store_scorecard(spark: SparkSession, source: "str | RetailTables") -> DataFr
     products = dimension(t, "products", dimension_survivors(t.products, "product_id")
                          .select("product_id", "price"))
     counts = claims_per_sale(
-        t.warranty_claims,
+        dealt_by_sale(t, t.warranty_claims.where(F.col("sale_id").isNotNull())),
         void=F.count_if(F.col("repair_status") == "Warranty Void"),
         paid=F.count_if(F.col("repair_status") == "Paid Repaired"))
-    per_sale = (t.sale_records.select("sale_id", "store_id", "product_id", "quantity")
-                .join(products, "product_id", "left")
+    per_sale = (dealt_by_sale(t, t.sale_records.select("sale_id", "store_id", "product_id", "quantity")
+                              .join(products, "product_id", "left"))
                 .join(hashed_claims(t, counts), "sale_id", "left"))
     per_store = per_sale.groupBy("store_id").agg(
         F.sum("quantity").alias("units"),

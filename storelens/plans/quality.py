@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import rounded_ratio
-from storelens.operators import dimension, dimension_survivors, hashed_claims, left_join_spreading_nulls
+from storelens.operators import dealt_by_sale, dimension, dimension_survivors, hashed_claims, left_join_spreading_nulls
 from storelens.sources import (
     KEY_COLUMNS,
     SCHEMAS,
@@ -411,8 +411,8 @@ WHERE s.sale_date IS NULL OR s.store_id IS NULL OR s.store_id NOT IN (SELECT sto
 
 def _checked_claims(t: RetailTables) -> DataFrame:
     """Every claim row with the first rule it fails as ``_reason``; only the claimed sales are gathered for that."""
-    claimed = hashed_claims(t, t.warranty_claims.select("sale_id").distinct())
-    known_sales = (t.sale_records.select("sale_id").join(claimed, "sale_id", "left_semi").distinct()
+    claimed = hashed_claims(t, dealt_by_sale(t, t.warranty_claims.select("sale_id").where(F.col("sale_id").isNotNull())).distinct())
+    known_sales = (dealt_by_sale(t, t.sale_records.select("sale_id")).join(claimed, "sale_id", "left_semi").distinct()
                    .withColumn("_sale_known", F.lit(True)))
     flagged = left_join_spreading_nulls(t.warranty_claims, known_sales, "sale_id")
     reason = (F.when(F.col("claim_date").isNull(), "missing_date")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import in_years, plain_text, round_half_away, rounded_ratio
-from storelens.operators import claims_per_sale, dimension, hashed_claims, top_rows
+from storelens.operators import claims_per_sale, dealt_by_sale, dimension, hashed_claims, top_rows
 from storelens.sources import RetailTables, retail_tables
 
 NO_CLAIM_LABEL = "No Claim Chance"
@@ -30,10 +30,15 @@ PRICE_BANDS = ("LOW RANGE PRODUCT", "MID RANGE PRODUCT", "HIGH RANGE PRODUCT")
 DEFAULT_AS_OF = dt.datetime(2024, 12, 31, 12, 0, 0)
 
 
+def _claims_by_sale(t: RetailTables) -> DataFrame:
+    """The claims that name a sale, each with the others of its sale."""
+    return dealt_by_sale(t, t.warranty_claims.where(F.col("sale_id").isNotNull()))
+
+
 def _claimed_store_ids(t: RetailTables) -> DataFrame:
     """Distinct store ids with at least one sale that has a claim."""
-    claimed = (t.sale_records.select("store_id", "sale_id")
-               .join(hashed_claims(t, t.warranty_claims.select("sale_id")), "sale_id", "left_semi"))
+    claimed = (dealt_by_sale(t, t.sale_records.select("store_id", "sale_id"))
+               .join(hashed_claims(t, _claims_by_sale(t).select("sale_id")), "sale_id", "left_semi"))
     return claimed.where(F.col("store_id").isNotNull()).select("store_id").distinct()
 
 
@@ -119,13 +124,12 @@ def _dated_pairs(t: RetailTables, claims: DataFrame | None = None) -> DataFrame:
     without claims are dropped before that, so tasks hold only claimed ones.
     """
     claims = t.warranty_claims if claims is None else claims
-    # Dealt by sale_id once, which serves the counts and the join, unless stored that way.
-    dealt = (lambda df: df) if t.bucketed else (lambda df: df.repartition("sale_id"))
-    per_claim_day = hashed_claims(t, dealt(claims.select("sale_id", "claim_date")
-                                           .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()))
+    # Dealt by sale_id once, which serves the counts and the join.
+    per_claim_day = hashed_claims(t, dealt_by_sale(t, claims.select("sale_id", "claim_date")
+                                                   .where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()))
                                   .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("nc")))
-    per_sale_day = (dealt(t.sale_records.select("sale_id", "sale_date")
-                          .where(F.col("sale_date").isNotNull()))
+    per_sale_day = (dealt_by_sale(t, t.sale_records.select("sale_id", "sale_date")
+                                  .where(F.col("sale_date").isNotNull()))
                     .join(per_claim_day, "sale_id", "left_semi")
                     .groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("ns")))
     return (per_sale_day.join(per_claim_day, "sale_id")
@@ -168,7 +172,7 @@ def claims_for_recent_launches(spark: SparkSession, source: "str | RetailTables"
     cohort = dimension(t, "products", t.products.where(in_years("launch_date", launch_years))
                        .select("product_id", "product_name"))
     sales = t.sale_records.select("sale_id", "product_id", "quantity").join(cohort, "product_id")
-    pairs = sales.join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left")
+    pairs = dealt_by_sale(t, sales).join(hashed_claims(t, claims_per_sale(_claims_by_sale(t))), "sale_id", "left")
     return (pairs.groupBy("product_name")
             .agg(F.sum(F.coalesce("claims", F.lit(0))).alias("warranty_claims"),
                  F.sum(F.col("quantity") * _claim_weight()).alias("total_sales"))
@@ -188,8 +192,8 @@ ORDER BY p.product_name
 
 
 def _claims_by_category(t: RetailTables, claim_years: Sequence[int]) -> DataFrame:
-    counts = claims_per_sale(t.warranty_claims.where(in_years("claim_date", claim_years)))
-    per_product = (t.sale_records.select("sale_id", "product_id").join(hashed_claims(t, counts), "sale_id")
+    counts = claims_per_sale(_claims_by_sale(t).where(in_years("claim_date", claim_years)))
+    per_product = (dealt_by_sale(t, t.sale_records.select("sale_id", "product_id")).join(hashed_claims(t, counts), "sale_id")
                    .groupBy("product_id").agg(F.sum("claims").alias("claims")))
     products = dimension(t, "products", t.products.select("product_id", "category_id"))
     categories = dimension(t, "categories", t.categories.select("category_id", "category_name"))
@@ -245,8 +249,8 @@ def claim_rate_by_country(spark: SparkSession, source: "str | RetailTables") ->
     units.
     """
     t = retail_tables(spark, source)
-    per_sale = (t.sale_records.select("sale_id", "store_id", "quantity")
-                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
+    per_sale = (dealt_by_sale(t, t.sale_records.select("sale_id", "store_id", "quantity"))
+                .join(hashed_claims(t, claims_per_sale(_claims_by_sale(t))), "sale_id", "left"))
     per_store = (per_sale.groupBy("store_id")
                  .agg(F.sum(F.col("quantity") * _claim_weight()).alias("units"),
                       F.sum(F.coalesce("claims", F.lit(0))).alias("claims")))
@@ -331,8 +335,8 @@ def _first_claim_day(as_of: dt.datetime | None, lookback_years: int) -> dt.date:
 
 def _claims_by_price(t: RetailTables, as_of, lookback_years: int, low, high) -> DataFrame:
     first_day = _first_claim_day(as_of, lookback_years)
-    counts = claims_per_sale(t.warranty_claims.where(F.col("claim_date") >= F.lit(first_day)))
-    per_product = (t.sale_records.select("sale_id", "product_id").join(hashed_claims(t, counts), "sale_id")
+    counts = claims_per_sale(_claims_by_sale(t).where(F.col("claim_date") >= F.lit(first_day)))
+    per_product = (dealt_by_sale(t, t.sale_records.select("sale_id", "product_id")).join(hashed_claims(t, counts), "sale_id")
                    .groupBy("product_id").agg(F.sum("claims").alias("claims")))
     products = dimension(t, "products", t.products.where(F.col("price").isNotNull())
                          .select("product_id", "price"))
@@ -422,10 +426,10 @@ FROM st
 
 def _paid_repair_share(t: RetailTables, status: str) -> DataFrame:
     counts = claims_per_sale(
-        t.warranty_claims,
+        _claims_by_sale(t),
         with_status=F.count("repair_status"),
         paid=F.count_if(F.col("repair_status") == status))
-    per_store = (t.sale_records.select("sale_id", "store_id").join(hashed_claims(t, counts), "sale_id")
+    per_store = (dealt_by_sale(t, t.sale_records.select("sale_id", "store_id")).join(hashed_claims(t, counts), "sale_id")
                  .groupBy("store_id")
                  .agg(F.sum("with_status").alias("with_status"), F.sum("paid").alias("paid")))
     stores = dimension(t, "stores", t.stores.select("store_id", "store_name"))
@@ -533,8 +537,8 @@ def claim_rate_by_category_year(spark: SparkSession,
                                 source: "str | RetailTables") -> DataFrame:
     """Claims per 100 units per (category_id, sale year), each sale row's units once."""
     t = retail_tables(spark, source)
-    per_sale = (t.sale_records.select("sale_id", "product_id", "sale_date", "quantity")
-                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
+    per_sale = (dealt_by_sale(t, t.sale_records.select("sale_id", "product_id", "sale_date", "quantity"))
+                .join(hashed_claims(t, claims_per_sale(_claims_by_sale(t))), "sale_id", "left"))
     per_product = (per_sale
                    .groupBy("product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
                    .agg(F.sum("quantity").alias("units"),
@@ -575,8 +579,8 @@ def claim_rate_by_price_band_year(spark: SparkSession, source: "str | RetailTabl
     the product join, so the join carries aggregates, not sale rows.
     """
     t = retail_tables(spark, source)
-    per_sale = (t.sale_records.select("sale_id", "product_id", "sale_date", "quantity")
-                .join(hashed_claims(t, claims_per_sale(t.warranty_claims)), "sale_id", "left"))
+    per_sale = (dealt_by_sale(t, t.sale_records.select("sale_id", "product_id", "sale_date", "quantity"))
+                .join(hashed_claims(t, claims_per_sale(_claims_by_sale(t))), "sale_id", "left"))
     per_product = (per_sale
                    .groupBy("product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
                    .agg(F.sum("quantity").alias("units"),
