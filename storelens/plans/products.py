@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import in_years, percent_text, rounded_ratio
-from storelens.operators import dimension, equal_count_tiles, ranked
+from storelens.operators import dealt, dimension, equal_count_tiles, ranked
 from storelens.sources import RetailTables, retail_tables
 
 
+def _daily_units(t: RetailTables) -> DataFrame:
+    """Units per non-NULL product_id and sale date, of which there are nearly as many as sales."""
+    sales = t.sale_records.where(F.col("product_id").isNotNull())
+    return dealt(t, sales, "product_id", "sale_date").groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units"))
+
+
 def _units_per_product(sales: DataFrame) -> DataFrame:
     """Units and sale rows per non-NULL product_id."""
     return (sales.where(F.col("product_id").isNotNull())
@@ -104,8 +110,8 @@ def least_sold_product_by_country_year(spark: SparkSession,
     t = retail_tables(spark, source)
     products = dimension(t, "products", t.products.select("product_id", "product_name"))
     stores = dimension(t, "stores", t.stores.select("store_id", "country"))
-    per_store = (t.sale_records.groupBy("store_id", "product_id",
-                                        F.year("sale_date").cast("bigint").alias("sale_year"))
+    per_store = (dealt(t, t.sale_records, "store_id", "product_id")
+                 .groupBy("store_id", "product_id", F.year("sale_date").cast("bigint").alias("sale_year"))
                  .agg(F.sum("quantity").alias("units")))
     per_group = (per_store.join(products, "product_id").join(stores, "store_id")
                  .groupBy("product_id", "product_name", "sale_year", "country")
@@ -153,8 +159,7 @@ def product_lifecycle_units(spark: SparkSession, source: "str | RetailTables",
     t = retail_tables(spark, source)
     products = dimension(t, "products", t.products.select("product_id", "product_name",
                                                           "launch_date"))
-    daily = (t.sale_records.where(F.col("product_id").isNotNull())
-             .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units")))
+    daily = _daily_units(t)
     return (daily.join(products, "product_id")
             .groupBy("product_name",
                      _lifecycle_bucket(F.col("launch_date"), F.col("sale_date"), edges)
@@ -187,8 +192,7 @@ def first_six_months_share(spark: SparkSession, source: "str | RetailTables") ->
     t = retail_tables(spark, source)
     products = dimension(t, "products", t.products.select("product_id", "product_name",
                                                           "launch_date"))
-    daily = (t.sale_records.where(F.col("product_id").isNotNull())
-             .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units")))
+    daily = _daily_units(t)
     early = ((F.col("launch_date") <= F.col("sale_date"))
              & (F.col("sale_date") <= F.add_months("launch_date", 6)))
     return (daily.join(products, "product_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storelens.functions import in_month, in_years, rounded_ratio, thousands
-from storelens.operators import dimension
+from storelens.operators import dealt, dimension
 from storelens.sources import RetailTables, retail_tables
 
 GROWTH, DECLINE = "GROWTH", "DECLINE"
@@ -92,9 +92,11 @@ def _store_period_revenue(t: RetailTables, periods: Sequence, sales: DataFrame |
     """Revenue (decimal) and units per (store_id, store_name, *periods).
 
     Units are summed per product before prices join, so no single sale row
-    moves by its product.
+    moves by its product.  They are first dealt by store and product: most
+    sums are of few rows, and summing within each part of the files would
+    hold nearly all of its rows.
     """
-    sold = (t.sale_records if sales is None else sales).groupBy("store_id", "product_id", *periods).agg(F.sum("quantity").alias("units"))
+    sold = dealt(t, t.sale_records if sales is None else sales, "store_id", "product_id").groupBy("store_id", "product_id", *periods).agg(F.sum("quantity").alias("units"))
     names = [c for c in sold.columns if c not in ("store_id", "product_id", "units")]
     products = dimension(t, "products", t.products.select("product_id", "price"))
     per_id = (sold.join(products, "product_id").groupBy("store_id", *names)
