@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from .corpus import (document_features, fold, mixed, one_after_another, read_documents, text_slices, training_sample,
-                     word_hashes, word_spans)
+                     with_labels, word_hashes, word_spans)
 
 #: Features are hashed to this many bits.
 FEATURE_BITS = 18
@@ -166,6 +166,6 @@ def quality_scores(spark: SparkSession, tables_dir: str, folds: int = 5, held: i
     """Quality of every document, learned from labelled rows outside fold ``held``."""
     docs = read_documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = train_quality(docs.where(fold("doc_id", folds) != held).join(labels, "doc_id"))
+    model = train_quality(with_labels(docs.where(fold("doc_id", folds) != held), labels))
     return (docs.select("doc_id", (fold("doc_id", folds) == held).alias("held_out"), quality_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

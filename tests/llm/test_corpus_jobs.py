@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storelens.llm import benchmark_leaks, byte_model, exact_copies, near_copies, repeated_bytes, repeated_windows, text_quality, token_blocks, toxicity
+from storelens.llm import benchmark_leaks, byte_model, corpus, exact_copies, near_copies, repeated_bytes, repeated_windows, text_quality, token_blocks, toxicity
 from storelens.llm.sentencepieces import PieceCodec, digest_pieces, encode_pieces, piece_model
 
 SCHEMA = "doc_id long, text string, lang string, kept string, removed string, _doc long"
@@ -260,6 +260,18 @@ def test_classifiers_on_rows_not_seen(spark):
     assert np.mean([(r.score >= 0.5) == r.label for r in good]) > 0.95
 
 
+def test_labels_join_without_moving_texts(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(n, n % 2) for n in range(0, 60, 3)] + [(3, 1), (3, 1), (3, 0), (6, None), (None, 1), (999, 1)], "doc_id long, label int")
+    many = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    many.coalesce(1).write.parquet(f"{tmp_path}/many")  # more rows than one bitmap holds
+    far = spark.range(0, 70_000, 7).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("label"))
+    for texts, known in ((docs.where("text is null or text != 'x'").select("doc_id", "text"), labels), (spark.read.parquet(f"{tmp_path}/many"), far)):
+        found = corpus.with_labels(texts, known)
+        assert Counter(found.collect()) == Counter(texts.join(known, "doc_id").collect())
+        found.write.format("noop").mode("overwrite").save()
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stages_keep_columns_and_rows(spark, docs, rows):
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         kept = stage(spark, docs, "")
