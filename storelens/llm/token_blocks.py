@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -35,6 +36,12 @@ SEGMENT_IDS = 1 << 20
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 1_200_000
 
+#: Latin letters, then perhaps signs, after a line end or none: byte-level splitting cuts such a word between these only.
+LETTERS_AND_SIGNS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+#: The characters by which byte-level models know bytes: printable ones stand for themselves, the others follow byte 255.
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+BYTE_SIGNS = dict(zip((*_PRINTABLE, *(b for b in range(256) if b not in _PRINTABLE)), (*_PRINTABLE, *range(256, 324)), strict=True))
+
 SEGMENT = ("part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
            "bases array<int>, widths binary, starts array<long>, packed binary, "
            "exception_blocks array<int>, exceptions binary")
@@ -46,9 +53,10 @@ class WordEncoder:
     """Ids of whole texts by the tokenizers library, each distinct word encoded once.
 
     Byte-level splitting always cuts between a word and the single blank or
-    line end after it, so those words can be encoded apart.  Texts with two
-    white spaces in a row or the string of an added token, and tokenizers that
-    split otherwise, are encoded whole.
+    line end after it, so those words can be encoded apart.  Words of letters
+    and signs go to the library's model without its search for places to
+    split.  Texts with two white spaces in a row or the string of an added
+    token, and tokenizers that split otherwise, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,17 +68,35 @@ class WordEncoder:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not known.get("normalizer"))
         self.added = [t["content"] for t in known.get("added_tokens", [])]
-        self.by_word = self.by_word and len(self._whole("\n")) == 4
+        self.line_end = self._whole("\n")
+        self.by_word = self.by_word and len(self.line_end) == 4
         self.ids: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.signs: dict[str, bytes] = {"": b""}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a string that is never split."""
+        known = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [t.id for t in self.model.tokenize(known)]).tobytes()
+
+    def _letters_and_signs(self, line_end: str, letters: str, signs: str) -> bytes:
+        """Ids of a word with the line end, or else the blank, before it."""
+        if signs not in self.signs:
+            self.signs[signs] = self._piece(signs)
+        known = signs and self.ids.get(line_end + letters)
+        return (known or (self.line_end + self._piece(letters) if line_end else self._piece(f" {letters}"))) + self.signs[signs]
+
     def _learn(self, words: list[str]) -> None:
         """Encode each word with the blank before it; one that starts with a line end has none.
 
         A word that is empty or begins or ends with white space gets no ids: its text has two white spaces in a row.
         """
+        split = [(w, LETTERS_AND_SIGNS.fullmatch(w)) for w in words]
+        self.ids.update((w, self._letters_and_signs(*found.groups())) for w, found in split if found)
+        words = [w for w, found in split if not found]
         cores = [w[w[:1] == "\n":] for w in words]
         apart = [w for w, c in zip(words, cores, strict=True) if c and not (c[0].isspace() or c[-1].isspace())]
         self.ids.update(dict.fromkeys(words))
@@ -84,6 +110,7 @@ class WordEncoder:
         split = [f"\n{t}".replace("\n", " \n")[1:].split(" ") for t in texts]
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
+            self.signs = {"": b""}
         if new := set().union(*split) - self.ids.keys():
             self._learn(list(new))
         return [not any(a in t for a in self.added) and self._joined(words) or self._whole(t) for t, words in zip(texts, split, strict=True)]

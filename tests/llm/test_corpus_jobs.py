@@ -84,6 +84,24 @@ def test_strings_of_added_tokens_are_encoded_as_the_library_does():
     assert 50256 in np.frombuffer(encoder.encode(texts)[0], "<u4")
 
 
+def test_words_of_letters_and_signs_need_no_splitting(monkeypatch):
+    from types import SimpleNamespace
+
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = token_blocks.WordEncoder(open(file, encoding="utf-8").read()), Tokenizer.from_file(file)
+    letters = [chr(c) for c in range(0xC0, 0x250) if chr(c).isalpha()]
+    texts = ["".join(letters), " ".join(letters), "\n".join(f"{c}x{s}" for c, s in zip(letters, "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")),
+             "end. The end.\nEnd, dogs' dogs dogs'; \nit said###", "word ... word... word..."]
+    other, split = ["it's", "a1", "×", "÷x", "x…!", "日本", "(word)", "one-two", "x\u00a0y", "_a_"], []
+    encode = encoder.tokenizer.encode_batch_fast
+    monkeypatch.setattr(encoder, "tokenizer", SimpleNamespace(
+        encode=library.encode, encode_batch_fast=lambda words, **how: split.extend(words) or encode(words, **how)))
+    texts += [" ".join(["x", *other])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert set(split) == {f" {w}" for w in ["...", *other]}
+
+
 @pytest.mark.parametrize("high", [1, 2, 50_000, 1 << 32])
 def test_blocks_hold_any_ids(high):
     ids = np.random.default_rng(high).integers(0, high, 2_000, dtype=np.uint64).astype(np.uint32)
